@@ -1,0 +1,18 @@
+"""Join helpers with an explicit size check before any broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int) -> DataFrame:
+    """Checkpoint ``small`` reliably, count it, and hint a broadcast only within ``max_rows``.
+
+    The checkpoint lands in the session's checkpoint folder, so counting does not recompute the
+    input and the later join reads the same rows. Above the bound the caller's join shuffles.
+    """
+    materialised = small.checkpoint(eager=True)
+    if materialised.count() <= max_rows:
+        return F.broadcast(materialised)
+    return materialised
