@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorpanel.functions.factors import lag_value, lead_value
 from factorpanel.functions.panel import DEFAULT_PANEL, Panel
@@ -49,17 +50,14 @@ def join_filing_prices(reports: DataFrame, bars: DataFrame,
     compare exactly. Output: the report columns, then ``date, close`` and the four shifts.
     """
     cols = list(report_columns) if report_columns is not None else reports.columns
-    context = price_context(bars, panel=panel)
-    keyed = reports.withColumn("_filed_on", parse_iso_date("filing_date"))
     shifts = shift_names("close", PRICE_CONTEXT_LEADS, PRICE_CONTEXT_LAGS)
-    joined = keyed.join(
-        context,
-        (keyed["ticker"] == context[panel.ticker]) & (keyed["_filed_on"] == context[panel.date]),
-        "inner",
-    )
-    return joined.select(*[keyed[c] for c in cols],
-                         context[panel.date].alias("date"), context["close"],
-                         *[context[s] for s in shifts])
+    context = price_context(bars, panel=panel).select(
+        F.col(panel.ticker).alias("ticker"), F.col(panel.date).alias("_filed_on"),
+        *[F.col(c).alias(f"_ctx_{c}") for c in ["close", *shifts]])
+    keyed = reports.withColumn("_filed_on", parse_iso_date("filing_date"))
+    joined = keyed.join(context, ["ticker", "_filed_on"], "inner")
+    return joined.select(*cols, F.col("_filed_on").alias("date"),
+                         *[F.col(f"_ctx_{c}").alias(c) for c in ["close", *shifts]])
 
 
 def attach_labels(scaled_reports: DataFrame, filing_prices: DataFrame) -> DataFrame:

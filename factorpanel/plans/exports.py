@@ -215,3 +215,17 @@ UNION ALL
 SELECT 'daily_bars' AS source, ticker, count(*) AS rows FROM daily_bars
 WHERE ticker IN (SELECT ticker FROM t) GROUP BY ticker
 """
+
+
+FUND_BARS_SQL = "SELECT * FROM fund_bars"
+DAILY_BARS_SQL = "SELECT * FROM daily_bars"
+
+
+def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily price feed as delivered, read with its declared schema."""
+    return raw(spark, data_dir, "daily_bars")
+
+
+def bars_with_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current bars with the day's split ratio attached (1.0 without a split), not written."""
+    return attach_splits(current(spark, data_dir), split_events(raw(spark, data_dir, "corp_actions")))

@@ -449,3 +449,10 @@ def custom_factor(spark: SparkSession, data_dir: str, n: int = 14) -> DataFrame:
         f"atr_{n}": average_true_range(n),
         "ma5_close": fx.moving_average("close", 5),
     }, DEFAULT_PANEL).select(*BAR_COLUMNS, "close_change", f"atr_{n}", "ma5_close")
+
+
+CLOSE_CHANGE_AND_AVERAGE_SQL = CURRENT_BARS_CTE + f"""
+SELECT ticker, date, close, close - lag(close, 1) {_T} AS close_change,
+       avg(close) {_rows(4)} AS close_ma5
+FROM cur
+"""

@@ -301,6 +301,11 @@ def load_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
         FUNDAMENTAL_DATE_COLUMNS)
 
 
+def read_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statements table as delivered, typed by its field catalog."""
+    return fundamentals(spark, data_dir)
+
+
 def main(argv: list[str] | None = None) -> None:
     """Command-line entry point: build the training table from a folder of tables."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
@@ -314,4 +319,3 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
-
