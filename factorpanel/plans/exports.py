@@ -20,7 +20,7 @@ from factorpanel.operators.universe import common_tickers, filter_tickers
 from factorpanel.plans.inputs import current, fundamentals, raw
 from factorpanel.plans.panel_factors import CURRENT_BARS_CTE
 from factorpanel.plans.statements import training_table
-from factorpanel.session import new_output_dir
+from factorpanel.session import new_output_dir, work_dir
 from factorpanel.sources.readers import read_csv
 from factorpanel.sources.schemas import BARS, CORP_ACTIONS
 from factorpanel.sources.writers import write_csv, write_table
@@ -89,12 +89,15 @@ def backtest_export(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Current bars with each day's split ratio, written as CSV folders by date.
 
     The bars keep their prices unadjusted; a bar with no split gets ratio 1.0 and two splits on
-    one day give two rows. Returns the export read back.
+    one day give two rows. The rows are computed once into a reliable checkpoint, written from
+    there, and returned from there, so neither the write nor the caller recomputes them.
     """
     out = out_dir or new_output_dir(spark, "backtest_export")
-    bars = attach_splits(current(spark, data_dir), split_events(raw(spark, data_dir, "corp_actions")))
+    work_dir(spark)
+    bars = attach_splits(current(spark, data_dir),
+                         split_events(raw(spark, data_dir, "corp_actions"))).checkpoint()
     write_csv(bars, out, partition_by=["date"])
-    return read_csv_by_date(spark, out, SPLIT_BARS_SCHEMA)
+    return bars
 
 
 BARS_WITH_SPLITS_SQL = CURRENT_BARS_CTE + """
