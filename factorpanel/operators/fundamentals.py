@@ -69,7 +69,7 @@ def catalog_codes(catalog: DataFrame, candidates: Sequence[str], unit: str = "Mi
     """
     wanted = sorted({c.upper() for c in candidates})
     rows = (catalog.where((F.col("unit") == unit) & F.upper("code").isin(wanted))
-            .select(F.upper("code").alias("code")).distinct().collect())
+            .select(F.upper("code").alias("code")).limit(len(wanted) + 1).collect())
     return {r["code"] for r in rows}
 
 

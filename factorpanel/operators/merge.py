@@ -5,7 +5,8 @@ of incoming rows rewrites only the months the batch touches:
 
 1. the incoming rows and the stored rows of the touched months are reduced to the newest
    version per key (an aggregate, so repeats and restatements collapse before the shuffle);
-2. the merged months are written to a staging folder named for the batch;
+2. the merged months are written to a staging folder named for the batch (plain files, so the
+   partition folders are created only once, in the target);
 3. the staging copy replaces the touched month folders (dynamic partition overwrite).
 
 If a run stops between steps 2 and 3, the replayed batch finds its complete staging copy (its
@@ -71,16 +72,16 @@ def distinct_values(df: DataFrame, column: str, bound: int = MAX_TOUCHED_PARTITI
     return sorted(r[column] for r in rows if r[column] is not None)
 
 
-def overwrite_partitions(spark: SparkSession, df: DataFrame, target: str, staging: str,
+def overwrite_partitions(spark: SparkSession, df: DataFrame | None, target: str, staging: str,
                          partition_col: str = MONTH_COLUMN, fmt: str = "parquet",
                          options: dict[str, str] | None = None) -> None:
     """Replace the partitions present in ``df`` inside ``target`` via a staging copy.
 
     The staging folder belongs to one batch. When it is already complete (a replay after a stop)
-    it is reused as written; the final step only swaps partition folders.
+    it is reused as written and ``df`` may be None; the final step only swaps partition folders.
     """
     if not is_complete(spark, staging):
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        df.write.mode("overwrite").parquet(staging)
         staged = spark.read.schema(df.schema).parquet(staging)
     else:
         staged = spark.read.parquet(staging)

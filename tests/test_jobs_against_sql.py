@@ -86,21 +86,21 @@ FILE_PER_DATE_JOBS = [
 ]
 
 
-def _name(case):
-    return case[0].__name__
+def cases(pairs):
+    return [pytest.param(job, sql, id=job.__name__) for job, sql in pairs]
 
 
-@pytest.mark.parametrize("job,sql", PANEL_JOBS + STATEMENT_JOBS + COVERAGE_JOBS, ids=_name)
+@pytest.mark.parametrize("job,sql", cases(PANEL_JOBS + STATEMENT_JOBS + COVERAGE_JOBS))
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
 
 
-@pytest.mark.parametrize("job,sql", STATEMENT_JOBS[:5], ids=_name)
+@pytest.mark.parametrize("job,sql", cases(STATEMENT_JOBS[:5]))
 def test_statement_job_matches_sql_at_scale(spark, sf_mid, job, sql):
     assert_same(job(spark, sf_mid), sql, sf_mid)
 
 
-@pytest.mark.parametrize("job,sql", FILE_PER_DATE_JOBS, ids=_name)
+@pytest.mark.parametrize("job,sql", cases(FILE_PER_DATE_JOBS))
 def test_file_per_date_job_matches_sql(spark, sf_small, job, sql):
     assert_same(job(spark, sf_small), sql, sf_small)
 
