@@ -13,7 +13,6 @@ column name, so a report keeps its full, variable set of indicators in a fixed s
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,10 +79,17 @@ def indicator_map(columns: Sequence[str], scaled: set[str] = frozenset(),
     Columns whose upper-cased name is in ``scaled`` are divided by ``divisor``; a null or zero
     divisor gives null. The others pass unchanged.
     """
-    def value(c: str) -> Column:
-        v = F.col(c).cast("double")
-        return F.try_divide(v, F.col(divisor)) if c.upper() in scaled else v
-    return F.create_map(*chain.from_iterable((F.lit(c), value(c)) for c in columns))
+    def quoted(name: str) -> str:
+        return "`" + name.replace("`", "``") + "`"
+
+    def entry(c: str) -> str:
+        key = "'" + c.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        value = f"CAST({quoted(c)} AS DOUBLE)"
+        if c.upper() in scaled:
+            value = f"try_divide({value}, {quoted(divisor)})"
+        return f"{key}, {value}"
+    # One SQL expression for the whole map: a single call into the JVM however wide the table.
+    return F.expr("map(" + ", ".join(entry(c) for c in columns) + ")")
 
 
 def scale_by_market_value(joined: DataFrame, catalog: DataFrame,
