@@ -1,13 +1,17 @@
 """Upserts into partitioned Parquet tables without a table format.
 
-A bar table keyed by (ticker, date) is stored partitioned by month of the date. Merging a batch
-of incoming rows rewrites only the months the batch touches:
+A bar table keyed by (ticker, date) is stored partitioned by a period of the date (a year, a
+month or a day; month by default). Merging a batch of incoming rows rewrites only the periods the
+batch touches:
 
-1. the incoming rows and the stored rows of the touched months are reduced to the newest
+1. the incoming rows and the stored rows of the touched periods are reduced to the newest
    version per key (an aggregate, so repeats and restatements collapse before the shuffle);
-2. the merged months are written to a staging folder named for the batch (plain files, so the
+2. the merged periods are written to a staging folder named for the batch (plain files, so the
    partition folders are created only once, in the target);
-3. the staging copy replaces the touched month folders (dynamic partition overwrite).
+3. the staging copy replaces the touched period folders (dynamic partition overwrite).
+
+The period is the unit of rewriting: a late bar costs one period of the table. Pick it so a
+period holds a comfortable amount of data, e.g. days for a very large feed.
 
 If a run stops between steps 2 and 3, the replayed batch finds its complete staging copy (its
 ``_SUCCESS`` marker) and only repeats step 3, so no stored row is lost. Merging the same batch
@@ -25,15 +29,25 @@ from pyspark.sql import types as T
 
 from factorpanel.operators.bars import current_bars
 
-MONTH_COLUMN = "bar_month"
+PERIOD_COLUMN = "bar_period"
+
+# Partition periods and the date patterns that name them, in Spark's and Python's notation.
+PERIOD_PATTERNS = {"year": ("yyyy", "%Y"), "month": ("yyyy-MM", "%Y-%m"),
+                   "day": ("yyyy-MM-dd", "%Y-%m-%d")}
 
-# A month partition list is bounded by the calendar; more values than this means a bad input.
+# A partition list is bounded by the calendar; more values than this means a bad input.
 MAX_TOUCHED_PARTITIONS = 100_000
 
 
-def month_of(date: str | Column) -> Column:
-    """``yyyy-MM`` text of a date, the partition value of month-partitioned tables."""
-    return F.date_format(F.col(date) if isinstance(date, str) else date, "yyyy-MM")
+def period_of(date: str | Column, granularity: str = "month") -> Column:
+    """Text naming the period of a date (``yyyy``, ``yyyy-MM`` or ``yyyy-MM-dd``)."""
+    return F.date_format(F.col(date) if isinstance(date, str) else date,
+                         PERIOD_PATTERNS[granularity][0])
+
+
+def period_name(day, granularity: str = "month") -> str:
+    """The same period name for a Python date."""
+    return day.strftime(PERIOD_PATTERNS[granularity][1])
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -51,7 +65,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
-                     partition_col: str = MONTH_COLUMN,
+                     partition_col: str = PERIOD_COLUMN,
                      values: Sequence[str] | None = None) -> DataFrame | None:
     """Rows of a partitioned table, optionally only some partitions; None if it does not exist."""
     if not exists(spark, path):
@@ -73,7 +87,7 @@ def distinct_values(df: DataFrame, column: str, bound: int = MAX_TOUCHED_PARTITI
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame | None, target: str, staging: str,
-                         partition_col: str = MONTH_COLUMN, fmt: str = "parquet",
+                         partition_col: str = PERIOD_COLUMN, fmt: str = "parquet",
                          options: dict[str, str] | None = None) -> None:
     """Replace the partitions present in ``df`` inside ``target`` via a staging copy.
 
@@ -91,28 +105,29 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame | None, target: str,
 
 
 def merge_current(spark: SparkSession, target: str, incoming: DataFrame, staging: str,
-                  key: Sequence[str] = ("ticker", "date"),
-                  version: str = "lastupdated") -> list[str]:
-    """Upsert rows into a month-partitioned current-version table; returns touched months.
+                  key: Sequence[str] = ("ticker", "date"), version: str = "lastupdated",
+                  granularity: str = "month") -> list[str]:
+    """Upsert rows into a period-partitioned current-version table; returns touched periods.
 
     An incoming row inserts a new key, replaces the stored row when its version is greater or
     equal, and is ignored otherwise. The stored table has ``incoming``'s columns plus the
-    month partition column.
+    period partition column.
     """
     columns = incoming.columns
-    batch = current_bars(incoming, key, version).withColumn(MONTH_COLUMN, month_of(key[1]))
+    batch = current_bars(incoming, key, version).withColumn(
+        PERIOD_COLUMN, period_of(key[1], granularity))
     if is_complete(spark, staging):
-        months = distinct_values(spark.read.parquet(staging), MONTH_COLUMN)
+        periods = distinct_values(spark.read.parquet(staging), PERIOD_COLUMN)
         overwrite_partitions(spark, batch, target, staging)
-        return months
-    months = distinct_values(batch, MONTH_COLUMN)
-    if not months:
+        return periods
+    periods = distinct_values(batch, PERIOD_COLUMN)
+    if not periods:
         return []
-    stored = read_partitioned(spark, target, batch.schema, values=months)
+    stored = read_partitioned(spark, target, batch.schema, values=periods)
     merged = batch if stored is None else current_bars(
-        stored.select(*columns, MONTH_COLUMN).unionByName(batch), key, version)
-    overwrite_partitions(spark, merged.select(*columns, MONTH_COLUMN), target, staging)
-    return months
+        stored.select(*columns, PERIOD_COLUMN).unionByName(batch), key, version)
+    overwrite_partitions(spark, merged.select(*columns, PERIOD_COLUMN), target, staging)
+    return periods
 
 
 def read_current(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:

@@ -22,6 +22,7 @@ from factorpanel.operators.merge import (
     is_complete,
     merge_current,
     overwrite_partitions,
+    period_name,
     read_partitioned,
 )
 from factorpanel.sources.readers import CSV_OPTIONS
@@ -47,12 +48,12 @@ def tagged_union(bars: DataFrame, actions: DataFrame) -> DataFrame:
 
 
 def export_batch(spark: SparkSession, batch: DataFrame, state_dir: str, export_dir: str,
-                 batch_id: int) -> None:
+                 batch_id: int, granularity: str = "month") -> None:
     """Apply one micro-batch of bars and actions to the state and the export."""
     staging = f"{state_dir}/staging/{batch_id}"
     bars = batch.where(F.col("_kind") == "bar").select(*BARS.fieldNames())
     actions = batch.where(F.col("_kind") == "action").select("date", "action", "ticker", "value")
-    merge_current(spark, f"{state_dir}/bars", bars, f"{staging}/bars")
+    merge_current(spark, f"{state_dir}/bars", bars, f"{staging}/bars", granularity=granularity)
     splits_path = f"{state_dir}/splits/batch={batch_id}"
     if not is_complete(spark, splits_path):
         split_events(actions).write.mode("overwrite").parquet(splits_path)
@@ -63,9 +64,9 @@ def export_batch(spark: SparkSession, batch: DataFrame, state_dir: str, export_d
         dates = distinct_values(touched, "date")
         if not dates:
             return
-        months = sorted({d.strftime("%Y-%m") for d in dates})
+        periods = sorted({period_name(d, granularity) for d in dates})
         cur = read_partitioned(spark, f"{state_dir}/bars", BARS,
-                               values=months).where(F.col("date").isin(dates))
+                               values=periods).where(F.col("date").isin(dates))
         all_splits = spark.read.schema(SPLIT_SCHEMA).parquet(f"{state_dir}/splits").where(
             F.col("date").isin(dates)).select("date", "ticker", "split")
         rows = attach_splits(cur.select(*BARS.fieldNames()), all_splits)

@@ -4,8 +4,9 @@ Each micro-batch first merges its bars into the current-bar table, then recomput
 rows that can have changed. A backward factor of row r reads rows r-4 .. r of the ticker's
 history, so a changed or inserted bar affects itself and the next four current rows of its
 ticker; only those rows are recomputed (over the full history of the touched tickers, which is
-bounded by their trading days) and only the months holding them are rewritten in the factor
-table. Late and restated bars therefore update every dependent row, whatever the arrival order.
+bounded by their trading days) and only the periods (months by default) holding them are
+rewritten in the factor table. Late and restated bars therefore update every dependent row,
+whatever the arrival order.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ from factorpanel.functions import factors as fx
 from factorpanel.functions.panel import DEFAULT_PANEL
 from factorpanel.operators.bars import current_bars
 from factorpanel.operators.merge import (
-    MONTH_COLUMN,
+    PERIOD_COLUMN,
     distinct_values,
     is_complete,
     merge_current,
-    month_of,
     overwrite_partitions,
+    period_of,
     read_current,
     read_partitioned,
 )
@@ -62,9 +63,9 @@ def recompute_affected(history: DataFrame, touched: DataFrame,
 
 
 def update_factors(spark: SparkSession, batch: DataFrame, bars_target: str, factors_target: str,
-                   staging: str) -> None:
+                   staging: str, granularity: str = "month") -> None:
     """Merge one batch of bars, then rewrite the factor rows it can have changed."""
-    merge_current(spark, bars_target, batch, f"{staging}/bars")
+    merge_current(spark, bars_target, batch, f"{staging}/bars", granularity=granularity)
     factor_staging = f"{staging}/factors"
     if is_complete(spark, factor_staging):
         overwrite_partitions(spark, None, factors_target, factor_staging)
@@ -72,22 +73,23 @@ def update_factors(spark: SparkSession, batch: DataFrame, bars_target: str, fact
     touched = current_bars(batch).select("ticker", "date")
     tickers = touched.select("ticker").distinct()
     history = read_current(spark, bars_target, BARS).join(tickers, "ticker", "left_semi")
-    fresh = recompute_affected(history, touched).withColumn(MONTH_COLUMN, month_of("date"))
-    months = distinct_values(fresh, MONTH_COLUMN)
-    if not months:
+    fresh = recompute_affected(history, touched).withColumn(
+        PERIOD_COLUMN, period_of("date", granularity))
+    periods = distinct_values(fresh, PERIOD_COLUMN)
+    if not periods:
         return
-    stored = read_partitioned(spark, factors_target, fresh.schema, values=months)
+    stored = read_partitioned(spark, factors_target, fresh.schema, values=periods)
     content = fresh if stored is None else stored.select(*fresh.columns).join(
         fresh.select("ticker", "date"), ["ticker", "date"], "left_anti").unionByName(fresh)
     overwrite_partitions(spark, content, factors_target, factor_staging)
 
 
 def start_backward_factors(stream: DataFrame, bars_target: str, factors_target: str,
-                           checkpoint: str) -> StreamingQuery:
+                           checkpoint: str, granularity: str = "month") -> StreamingQuery:
     """Start maintaining the factor table from a bar stream (processes what is available)."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         update_factors(batch.sparkSession, batch.select(*BARS.fieldNames()), bars_target,
-                       factors_target, f"{checkpoint}/staging/{batch_id}")
+                       factors_target, f"{checkpoint}/staging/{batch_id}", granularity)
 
     return (stream.writeStream.foreachBatch(apply)
             .option("checkpointLocation", f"{checkpoint}/progress")
