@@ -13,6 +13,10 @@ batch touches:
 The period is the unit of rewriting: a late bar costs one period of the table. Pick it so a
 period holds a comfortable amount of data, e.g. days for a very large feed.
 
+Beside the partitions, a small span table (``_spans``: ticker, first and last stored date; one
+row per ticker) lets :func:`read_around` fetch the rows near a batch's bars without scanning
+whole histories.
+
 If a run stops between steps 2 and 3, the replayed batch finds its complete staging copy (its
 ``_SUCCESS`` marker) and only repeats step 3, so no stored row is lost. Merging the same batch
 twice changes nothing, because the newest version of a key wins either way.
@@ -20,10 +24,11 @@ twice changes nothing, because the newest version of a key wins either way.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,7 +116,7 @@ def merge_current(spark: SparkSession, target: str, incoming: DataFrame, staging
 
     An incoming row inserts a new key, replaces the stored row when its version is greater or
     equal, and is ignored otherwise. The stored table has ``incoming``'s columns plus the
-    period partition column.
+    period partition column; its span table is updated too.
     """
     columns = incoming.columns
     batch = current_bars(incoming, key, version).withColumn(
@@ -119,17 +124,107 @@ def merge_current(spark: SparkSession, target: str, incoming: DataFrame, staging
     if is_complete(spark, staging):
         periods = distinct_values(spark.read.parquet(staging), PERIOD_COLUMN)
         overwrite_partitions(spark, batch, target, staging)
-        return periods
-    periods = distinct_values(batch, PERIOD_COLUMN)
-    if not periods:
-        return []
-    stored = read_partitioned(spark, target, batch.schema, values=periods)
-    merged = batch if stored is None else current_bars(
-        stored.select(*columns, PERIOD_COLUMN).unionByName(batch), key, version)
-    overwrite_partitions(spark, merged.select(*columns, PERIOD_COLUMN), target, staging)
+    else:
+        periods = distinct_values(batch, PERIOD_COLUMN)
+        if not periods:
+            return []
+        stored = read_partitioned(spark, target, batch.schema, values=periods)
+        merged = batch if stored is None else current_bars(
+            stored.select(*columns, PERIOD_COLUMN).unionByName(batch), key, version)
+        overwrite_partitions(spark, merged.select(*columns, PERIOD_COLUMN), target, staging)
+    update_spans(spark, target, batch, f"{staging}-spans", key)
     return periods
 
 
+SPANS_FOLDER = "_spans"
+
+
+def spans_path(target: str) -> str:
+    """Folder of a table's span table; the leading underscore hides it from the table's readers."""
+    return f"{target}/{SPANS_FOLDER}"
+
+
+def update_spans(spark: SparkSession, target: str, batch: DataFrame, staging: str,
+                 key: Sequence[str] = ("ticker", "date")) -> None:
+    """Widen each ticker's (first_date, last_date) by the batch's dates; replay-safe."""
+    t, d = key
+    if not is_complete(spark, staging):
+        spans = batch.groupBy(t).agg(F.min(d).alias("first_date"), F.max(d).alias("last_date"))
+        if exists(spark, spans_path(target)):
+            spans = (spark.read.parquet(spans_path(target)).unionByName(spans).groupBy(t)
+                     .agg(F.min("first_date").alias("first_date"),
+                          F.max("last_date").alias("last_date")))
+        spans.write.mode("overwrite").parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").parquet(spans_path(target))
+
+
+def periods_covering(days: Sequence[dt.date], reach: int, granularity: str) -> list[str]:
+    """Names of the periods that intersect any interval [day - reach, day + reach]."""
+    intervals: list[list[dt.date]] = []
+    for day in sorted(days):
+        lo, hi = day - dt.timedelta(days=reach), day + dt.timedelta(days=reach)
+        if intervals and lo <= intervals[-1][1] + dt.timedelta(days=1):
+            intervals[-1][1] = max(intervals[-1][1], hi)
+        else:
+            intervals.append([lo, hi])
+    names: set[str] = set()
+    for lo, hi in intervals:
+        day = lo
+        while day <= hi:
+            names.add(period_name(day, granularity))
+            day = _next_period(day, granularity)
+        names.add(period_name(hi, granularity))
+    return sorted(names)
+
+
+def _next_period(day: dt.date, granularity: str) -> dt.date:
+    if granularity == "day":
+        return day + dt.timedelta(days=1)
+    if granularity == "month":
+        return dt.date(day.year + day.month // 12, day.month % 12 + 1, 1)
+    return dt.date(day.year + 1, 1, 1)
+
+
+def read_around(spark: SparkSession, target: str, schema: T.StructType, touched: DataFrame,
+                before: int, after: int, granularity: str = "month", start_days: int = 16,
+                key: Sequence[str] = ("ticker", "date")) -> DataFrame:
+    """Stored rows of the touched tickers around the touched dates.
+
+    For every touched (ticker, date) that is stored, the result holds all of that ticker's rows
+    from ``before`` rows earlier to ``after`` rows later (or to the ends of its history), in
+    contiguous runs. Only the periods within a reach of the touched dates are read; the reach
+    starts at ``start_days`` calendar days and grows fourfold only while some touched row lacks
+    neighbours that its span says exist. A batch of recent bars therefore reads a few periods,
+    not whole histories.
+    """
+    t, d = key
+    if not exists(spark, spans_path(target)):
+        return spark.createDataFrame([], schema)
+    dates = distinct_values(touched, d)
+    tickers = touched.select(t).distinct()
+    marks = touched.select(t, d).distinct().withColumn("_touched", F.lit(True))
+    spans = spark.read.parquet(spans_path(target))
+    reach = start_days
+    while True:
+        rows = read_partitioned(spark, target, schema, values=periods_covering(
+            dates, reach, granularity))
+        if rows is None:
+            return spark.createDataFrame([], schema)
+        rows = rows.select(*schema.fieldNames()).join(tickers, t, "left_semi")
+        w = Window.partitionBy(t).orderBy(F.unix_date(F.col(d)))
+        counted = (rows.join(marks, [t, d], "left")
+                   .select(t, d, "_touched",
+                           F.count(F.lit(1)).over(w.rangeBetween(-reach, -1)).alias("_before"),
+                           F.count(F.lit(1)).over(w.rangeBetween(1, reach)).alias("_after"))
+                   .where(F.col("_touched")))
+        short = counted.join(spans, t).where(
+            ((F.col("_before") < before) & (F.date_sub(F.col(d), reach) > F.col("first_date")))
+            | ((F.col("_after") < after) & (F.date_add(F.col(d), reach) < F.col("last_date"))))
+        if short.limit(1).count() == 0:
+            return rows
+        reach *= 4
+
+
 def read_current(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """The stored current-version table without its partition column."""
     df = read_partitioned(spark, target, schema)

@@ -3,9 +3,9 @@
 Each micro-batch first merges its bars into the current-bar table, then recomputes the factor
 rows that can have changed. A backward factor of row r reads rows r-4 .. r of the ticker's
 history, so a changed or inserted bar affects itself and the next four current rows of its
-ticker; only those rows are recomputed (over the full history of the touched tickers, which is
-bounded by their trading days) and only the periods (months by default) holding them are
-rewritten in the factor table. Late and restated bars therefore update every dependent row,
+ticker; only those rows are recomputed, from the stored rows within four rows of the touched
+bars (read period by period, see ``operators.merge.read_around``), and only the periods (months
+by default) holding them are rewritten in the factor table. Late and restated bars therefore update every dependent row,
 whatever the arrival order.
 """
 
@@ -26,6 +26,7 @@ from factorpanel.operators.merge import (
     merge_current,
     overwrite_partitions,
     period_of,
+    read_around,
     read_current,
     read_partitioned,
 )
@@ -71,8 +72,8 @@ def update_factors(spark: SparkSession, batch: DataFrame, bars_target: str, fact
         overwrite_partitions(spark, None, factors_target, factor_staging)
         return
     touched = current_bars(batch).select("ticker", "date")
-    tickers = touched.select("ticker").distinct()
-    history = read_current(spark, bars_target, BARS).join(tickers, "ticker", "left_semi")
+    history = read_around(spark, bars_target, BARS, touched, LOOKBACK_ROWS, LOOKBACK_ROWS,
+                          granularity)
     fresh = recompute_affected(history, touched).withColumn(
         PERIOD_COLUMN, period_of("date", granularity))
     periods = distinct_values(fresh, PERIOD_COLUMN)

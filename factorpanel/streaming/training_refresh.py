@@ -6,10 +6,12 @@ reads both (a batch may hold new files of either kind). Per run:
 1. new bars merge into the current-bar table (month partitions, newest version wins);
 2. new statement rows are stored under the run's id (repeats and restatements kept as rows);
 3. the price context (closes 1 and 5 bars around) can change only within five rows of a changed
-   bar, so the affected (ticker, date) keys are found with one window over the touched tickers'
-   histories;
+   bar, so the affected (ticker, date) keys are found with one window over the stored rows near
+   the touched bars (read period by period, not whole histories);
 4. every stored report whose (ticker, filing date) is affected, or that is new, is recomputed:
-   period join, market-value scaling and price match, exactly as the batch job does;
+   period join, market-value scaling and price match against the rows near those dates, exactly
+   as the batch job does (stored reports are partitioned by filing year, so only the affected
+   years are read);
 5. the output is partitioned by filing month; the months holding recomputed reports are swapped
    in through a staging copy that a replayed run reuses.
 
@@ -35,7 +37,8 @@ from factorpanel.operators.merge import (
     is_complete,
     merge_current,
     overwrite_partitions,
-    read_current,
+    period_of,
+    read_around,
     read_partitioned,
 )
 from factorpanel.sources.schemas import BARS
@@ -43,6 +46,9 @@ from factorpanel.sources.schemas import BARS
 # Rows around a bar that its price context reads (leads and lags of up to five rows).
 CONTEXT_ROWS = 5
 FILED_MONTH = "filed_month"
+# Stored reports are partitioned by the year of their filing date, so a run reads only the
+# years its affected filing dates fall in.
+REPORT_PERIOD = "filed_year"
 
 
 def affected_keys(history: DataFrame, touched: DataFrame, reach: int = CONTEXT_ROWS) -> DataFrame:
@@ -59,35 +65,42 @@ def refresh_run(spark: SparkSession, batch: DataFrame, fundamentals_schema: T.St
                 state_dir: str, run_id: int) -> None:
     """Apply one run's arrivals to the stored state and the training table."""
     staging = f"{state_dir}/staging/{run_id}"
+    bars_target = f"{state_dir}/bars"
     bars = batch.where(F.col("_kind") == "bar").select(*BARS.fieldNames())
     reports = batch.where(F.col("_kind") == "report").select(*fundamentals_schema.fieldNames())
 
-    merge_current(spark, f"{state_dir}/bars", bars, f"{staging}/bars")
+    merge_current(spark, bars_target, bars, f"{staging}/bars")
     run_reports = f"{state_dir}/reports/run={run_id}"
     if not is_complete(spark, run_reports):
-        reports.write.mode("overwrite").parquet(run_reports)
+        # A report without a usable filing date can never match a bar, so it is not kept.
+        filed = reports.withColumn("_filed_on", parse_iso_date("filing_date"))
+        (filed.where(F.col("_filed_on").isNotNull())
+         .withColumn(REPORT_PERIOD, period_of("_filed_on", "year")).drop("_filed_on")
+         .write.mode("overwrite").partitionBy(REPORT_PERIOD).parquet(run_reports))
 
     out_staging = f"{staging}/table"
     if is_complete(spark, out_staging):
         overwrite_partitions(spark, None, f"{state_dir}/table", out_staging, FILED_MONTH)
         return
 
-    current = read_current(spark, f"{state_dir}/bars", BARS)
     touched = current_bars(bars).select("ticker", "date")
-    touched_tickers = touched.select("ticker").distinct()
-    history = current.join(touched_tickers, "ticker", "left_semi")
+    around = read_around(spark, bars_target, BARS, touched, 2 * CONTEXT_ROWS, 2 * CONTEXT_ROWS)
     new_reports = spark.read.schema(fundamentals_schema).parquet(run_reports)
-    new_keys = (new_reports.select("ticker", parse_iso_date("filing_date").alias("date"))
-                .where(F.col("date").isNotNull()))
-    keys = affected_keys(history, touched).unionByName(new_keys).distinct()
-
-    stored = spark.read.schema(fundamentals_schema).parquet(f"{state_dir}/reports")
-    stored_keyed = stored.withColumn("_filed_on", parse_iso_date("filing_date"))
-    redo = stored_keyed.join(keys.withColumnRenamed("date", "_filed_on"),
-                             ["ticker", "_filed_on"], "left_semi").drop("_filed_on")
+    new_keys = new_reports.select("ticker", parse_iso_date("filing_date").alias("date"))
+    keys = affected_keys(around, touched).unionByName(new_keys).distinct()
+
+    years = distinct_values(keys.select(period_of("date", "year").alias("y")), "y")
+    stored = spark.read.schema(T.StructType(
+        fundamentals_schema.fields + [T.StructField(REPORT_PERIOD, T.StringType())])).parquet(
+        f"{state_dir}/reports").where(F.col(REPORT_PERIOD).isin(years))
+    redo = (stored.select(*fundamentals_schema.fieldNames())
+            .withColumn("_filed_on", parse_iso_date("filing_date"))
+            .join(keys.withColumnRenamed("date", "_filed_on"), ["ticker", "_filed_on"],
+                  "left_semi")
+            .drop("_filed_on"))
     scaled = scale_by_market_value(join_periods(redo, shares, market_values), catalog)
-    bars_for = current.join(redo.select("ticker").distinct(), "ticker", "left_semi")
-    fresh = join_filing_prices(scaled, bars_for).withColumn(
+    context = read_around(spark, bars_target, BARS, keys, CONTEXT_ROWS, CONTEXT_ROWS)
+    fresh = join_filing_prices(scaled, context).withColumn(
         FILED_MONTH, F.date_format("date", "yyyy-MM"))
 
     months = distinct_values(keys.select(F.date_format("date", "yyyy-MM").alias("m")), "m")

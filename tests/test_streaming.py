@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from factorpanel.functions import factors as fx
 from factorpanel.operators.actions import attach_splits, split_events
 from factorpanel.operators.bars import current_bars
-from factorpanel.operators.merge import merge_current, read_current
+from factorpanel.operators.merge import merge_current, read_around, read_current
 from factorpanel.plans.exports import SPLIT_BARS_SCHEMA, read_csv_by_date
 from factorpanel.sources.schemas import BARS, CORP_ACTIONS
 from factorpanel.streaming import backtest_export, backward_factors, bar_ingest
@@ -115,3 +115,27 @@ def test_streamed_export_matches_batch_export(spark):
     cols = SPLIT_BARS_SCHEMA.fieldNames()
     assert rows_of(got, cols) == rows_of(expected, cols)
     assert got.where(F.col("split") == 2.0).count() == 2
+
+
+def test_read_around_reads_near_periods_and_widens_over_gaps(spark):
+    base = scratch()
+    start = D(2019, 1, 1)
+    daily = [("A", start + dt.timedelta(days=i)) for i in range(0, 730)]
+    # Ticker B trades ten days, pauses for a year and a half, then trades again.
+    gapped = [("B", start + dt.timedelta(days=i)) for i in list(range(10)) + list(range(600, 610))]
+    rows = [(t, day, 1.0, 1.0, 1.0, float(day.toordinal() % 97), 1.0, 1.0, 1.0, day)
+            for t, day in daily + gapped]
+    merge_current(spark, f"{base}/bars", frame(spark, rows), f"{base}/staging/0")
+
+    recent = spark.createDataFrame([("A", start + dt.timedelta(days=729))], "ticker string, date date")
+    near = read_around(spark, f"{base}/bars", BARS, recent, 4, 4)
+    span = near.agg(F.min("date"), F.max("date")).first()
+    assert (span[1] - span[0]).days < 70
+    assert near.count() >= 5
+
+    after_gap = spark.createDataFrame([("B", start + dt.timedelta(days=600))],
+                                      "ticker string, date date")
+    wide = read_around(spark, f"{base}/bars", BARS, after_gap, 4, 4)
+    b_dates = sorted(r["date"] for r in wide.where(F.col("ticker") == "B").collect())
+    assert b_dates[0] <= start + dt.timedelta(days=9)
+    assert len([d for d in b_dates if d < start + dt.timedelta(days=600)]) >= 4
