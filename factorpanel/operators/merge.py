@@ -72,15 +72,21 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
                      partition_col: str = PERIOD_COLUMN,
                      values: Sequence[str] | None = None) -> DataFrame | None:
-    """Rows of a partitioned table, optionally only some partitions; None if it does not exist."""
-    if not exists(spark, path):
+    """Rows of a partitioned table, optionally only some partitions; None if there are none.
+
+    Only the folders of the wanted partitions are listed (a glob on the partition folder
+    names), so reading the touched months of a large table does not list the whole table.
+    """
+    if values is not None and not values:
         return None
+    names = "*" if values is None else "{" + ",".join(values) + "}"
     full = T.StructType([f for f in schema.fields if f.name != partition_col]
                         + [T.StructField(partition_col, T.StringType(), True)])
-    df = spark.read.schema(full).parquet(path)
-    if values is not None:
-        df = df.where(F.col(partition_col).isin(list(values)))
-    return df
+    try:
+        return (spark.read.schema(full).option("basePath", path)
+                .parquet(f"{path}/{partition_col}={names}"))
+    except AnalysisException:
+        return None
 
 
 def distinct_values(df: DataFrame, column: str, bound: int = MAX_TOUCHED_PARTITIONS) -> list:
@@ -150,7 +156,7 @@ def update_spans(spark: SparkSession, target: str, batch: DataFrame, staging: st
     t, d = key
     if not is_complete(spark, staging):
         spans = batch.groupBy(t).agg(F.min(d).alias("first_date"), F.max(d).alias("last_date"))
-        if exists(spark, spans_path(target)):
+        if is_complete(spark, spans_path(target)):
             spans = (spark.read.parquet(spans_path(target)).unionByName(spans).groupBy(t)
                      .agg(F.min("first_date").alias("first_date"),
                           F.max("last_date").alias("last_date")))
@@ -186,25 +192,27 @@ def _next_period(day: dt.date, granularity: str) -> dt.date:
 
 
 def read_around(spark: SparkSession, target: str, schema: T.StructType, touched: DataFrame,
-                before: int, after: int, granularity: str = "month", start_days: int = 16,
+                before: int, after: int, granularity: str = "month",
+                start_days: int | None = None,
                 key: Sequence[str] = ("ticker", "date")) -> DataFrame:
     """Stored rows of the touched tickers around the touched dates.
 
     For every touched (ticker, date) that is stored, the result holds all of that ticker's rows
     from ``before`` rows earlier to ``after`` rows later (or to the ends of its history), in
     contiguous runs. Only the periods within a reach of the touched dates are read; the reach
-    starts at ``start_days`` calendar days and grows fourfold only while some touched row lacks
-    neighbours that its span says exist. A batch of recent bars therefore reads a few periods,
-    not whole histories.
+    starts at ``start_days`` calendar days (by default eight per row needed, enough for a
+    sparsely quoted ticker) and grows fourfold only while some touched row lacks neighbours that
+    its span says exist. A batch of recent bars therefore reads a few periods, not whole
+    histories.
     """
     t, d = key
-    if not exists(spark, spans_path(target)):
+    if not is_complete(spark, spans_path(target)):
         return spark.createDataFrame([], schema)
     dates = distinct_values(touched, d)
     tickers = touched.select(t).distinct()
     marks = touched.select(t, d).distinct().withColumn("_touched", F.lit(True))
     spans = spark.read.parquet(spans_path(target))
-    reach = start_days
+    reach = start_days or 8 * max(before, after, 1)
     while True:
         rows = read_partitioned(spark, target, schema, values=periods_covering(
             dates, reach, granularity))
