@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -188,3 +189,31 @@ def test_factors_ignore_input_order_and_partitioning(spark):
                          fx.cross_section_rank("s2").alias("r"))
 
     assert sorted(cols(base).collect()) == sorted(cols(shuffled).collect())
+
+
+def test_row_frames_match_brute_force(spark):
+    rng = random.Random(7)
+    rows = []
+    for t in ("A", "B"):
+        for i in range(90):
+            v = None if rng.random() < 0.15 else float(rng.randint(-50, 50))
+            rows.append((t, D(2021, 1, 1) + dt.timedelta(days=i * 2), v))
+    df = spark.createDataFrame(rows, "ticker string, date date, x double")
+    out = df.select("ticker", "date", fx.rolling_sum("x", 30).alias("s30"),
+                    fx.rolling_sum("x", 2).alias("s2"), fx.trailing_mean("x", 30).alias("m31"),
+                    fx.lead_value("x", 3).alias("l3"))
+    got = {(r["ticker"], r["date"]): r for r in out.collect()}
+    for t in ("A", "B"):
+        series = [v for tt, _, v in rows if tt == t]
+        dates = [d for tt, d, _ in rows if tt == t]
+        for i, day in enumerate(dates):
+            def frame(n):
+                return [v for v in series[max(0, i - n + 1): i + 1] if v is not None]
+            r = got[(t, day)]
+            assert r["s30"] == (sum(frame(30)) if frame(30) else None)
+            assert r["s2"] == (sum(frame(2)) if frame(2) else None)
+            m = frame(31)
+            assert (r["m31"] is None) == (not m)
+            if m:
+                assert math.isclose(r["m31"], sum(m) / len(m), rel_tol=1e-12)
+            assert r["l3"] == (series[i + 3] if i + 3 < len(series) else None)
