@@ -2,7 +2,8 @@
 
 Exact per-date quantiles sort every row of a date in one task. The approximate forms aggregate a
 small sketch per date instead (partial sketches are merged after the shuffle, so only sketches
-cross the network) and then attach the few cut points of each date back to its rows.
+cross the network) and then attach the few cut points of each date back to its rows. The
+checkpoint folder must be set (``factorpanel.session.work_dir`` sets one in local mode).
 """
 
 from __future__ import annotations
@@ -27,6 +28,31 @@ def approx_cut_points(df: DataFrame, x: str, q: int = 5, accuracy: int = DEFAULT
         F.percentile_approx(col(x), probs, accuracy).alias("_cuts"))
 
 
+def refine_cut_points(df: DataFrame, cuts: DataFrame, x: str, q: int = 5,
+                      panel: Panel = DEFAULT_PANEL) -> DataFrame:
+    """Move each sketch cut to the side of a run of tied values that best splits the date.
+
+    A sketch returns data values, so when several rows share the value at a cut, the number of
+    rows strictly below it can fall short of ``j * n / q`` by the size of the tie. One grouped
+    pass (combined map-side) counts, per date and cut, the rows below the cut, the rows at or
+    below it and the next larger value; the cut is kept, or replaced by that next value, so the
+    count below lands closer to ``j * n / q``.
+    """
+    v, c = col(x), F.col("_cuts")
+    aggs = [F.count(v).alias("_n"), F.first(c).alias("_sketch")]
+    for j in range(q - 1):
+        aggs += [F.count_if(v < c[j]).alias(f"_lt{j}"), F.count_if(v <= c[j]).alias(f"_le{j}"),
+                 F.min(F.when(v > c[j], v)).alias(f"_nx{j}")]
+    stats = df.join(cuts, panel.date).groupBy(panel.date).agg(*aggs)
+
+    def pick(j: int) -> Column:
+        target = F.col("_n") * (j + 1) / q
+        keep = (F.abs(F.col(f"_lt{j}") - target) <= F.abs(F.col(f"_le{j}") - target)) \
+            | F.col(f"_nx{j}").isNull()
+        return F.when(keep, F.col("_sketch")[j]).otherwise(F.col(f"_nx{j}"))
+    return stats.select(panel.date, F.array(*[pick(j) for j in range(q - 1)]).alias("_cuts"))
+
+
 def bucket_from_cuts(x: str | Column, cuts: str | Column) -> Column:
     """1 + the number of cut points strictly below the value; null for a null value."""
     v = col(x)
@@ -40,12 +66,16 @@ def approx_cross_section_quantile(df: DataFrame, x: str = "close", q: int = 5,
                                   max_broadcast_dates: int = 1_000_000) -> DataFrame:
     """Append the approximate bucket 1..q of ``x`` among the rows of its date.
 
-    The cut-point table has one row per date, a calendar bound; it is materialised, counted and
-    broadcast when within ``max_broadcast_dates``, so the rows themselves are never shuffled by
-    date. Beyond the bound it is joined by a shuffle.
+    The input is checkpointed once and read three times: a percentile sketch per date, one
+    grouped pass that settles cuts falling on tied values, and the bucket assignment. The
+    cut-point tables have one row per date, a calendar bound; each is materialised, counted and
+    broadcast when within ``max_broadcast_dates``, so the rows themselves are never shuffled or
+    sorted by date. Beyond the bound the cut points are joined by a shuffle.
     """
-    cuts = broadcast_if_small(approx_cut_points(df, x, q, accuracy, panel), max_broadcast_dates)
-    out = df.join(cuts, panel.date, "left")
+    rows = df.checkpoint()
+    sketch = broadcast_if_small(approx_cut_points(rows, x, q, accuracy, panel), max_broadcast_dates)
+    cuts = broadcast_if_small(refine_cut_points(rows, sketch, x, q, panel), max_broadcast_dates)
+    out = rows.join(cuts, panel.date, "left")
     return out.withColumn(name or f"{x}_quintile", bucket_from_cuts(x, "_cuts")).drop("_cuts")
 
 

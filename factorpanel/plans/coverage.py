@@ -16,6 +16,7 @@ from factorpanel.operators.bars import current_bars, union_feeds
 from factorpanel.operators.fundamentals import join_periods
 from factorpanel.plans.inputs import current, fundamentals, raw
 from factorpanel.plans.panel_factors import CURRENT_BARS_CTE
+from factorpanel.session import work_dir
 
 # Example ticker for the single-ticker pull.
 DEFAULT_FUND_TICKER = "BDZK"
@@ -173,6 +174,7 @@ def approx_tickers_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cross_section_quantile(spark: SparkSession, data_dir: str, q: int = 5) -> DataFrame:
     """Quintile of close per date from approximate cut points, without sorting each date."""
+    work_dir(spark)
     return approx_quantile(current(spark, data_dir).select("ticker", "date", "close"), "close", q,
                            name="close_quintile")
 
