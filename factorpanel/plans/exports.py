@@ -19,7 +19,7 @@ from factorpanel.operators.datasplit import ROW_SPLIT_KEY, assign_subsets
 from factorpanel.operators.universe import common_tickers, filter_tickers
 from factorpanel.plans.inputs import current, fundamentals, raw
 from factorpanel.plans.panel_factors import CURRENT_BARS_CTE
-from factorpanel.plans.statements import training_table
+from factorpanel.plans.statements import TRAINING_TABLE_SQL, training_table
 from factorpanel.session import new_output_dir, work_dir
 from factorpanel.sources.readers import read_csv
 from factorpanel.sources.schemas import BARS, CORP_ACTIONS
@@ -195,10 +195,10 @@ def _subset_sql(u: str) -> str:
 
 
 def _training_rows_sql() -> str:
-    from factorpanel.plans.statements import TRAINING_TABLE_SQL
     return f"({TRAINING_TABLE_SQL}) t"
 
 
+# The set of each training row, and per ticker its set and row count, in SQL.
 ROW_SUBSETS_SQL = (f"SELECT {', '.join(ROW_SPLIT_KEY)}, "
                    f"{_subset_sql(_unit_hash_sql(42, ROW_SPLIT_KEY))} AS subset "
                    f"FROM {_training_rows_sql()}")
@@ -206,6 +206,7 @@ ROW_SUBSETS_SQL = (f"SELECT {', '.join(ROW_SPLIT_KEY)}, "
 TICKER_SUBSETS_SQL = (f"SELECT ticker, {_subset_sql(_unit_hash_sql(42, ['ticker']))} AS subset, "
                       f"count(*) AS row_count FROM {_training_rows_sql()} GROUP BY ticker")
 
+# Rows kept per source and ticker for the first four tickers both tables cover, in SQL.
 SAMPLE_ROW_COUNTS_SQL = """
 WITH t AS (
   SELECT DISTINCT ticker FROM daily_bars
