@@ -93,6 +93,28 @@ def test_stream_ingest_and_backward_factors_in_any_order(spark):
     assert rows_of(factors, cols) == rows_of(expected, cols)
 
 
+def test_backward_factors_resume_after_a_stop(spark):
+    base = scratch()
+    cols = ["ticker", "date", "close", "close_change", "close_ma5"]
+
+    def expected(deliveries):
+        seen = current_bars(frame(spark, [r for d in deliveries for r in d]))
+        return seen.select("ticker", "date", "close", fx.change("close").alias("close_change"),
+                           fx.moving_average("close", 5).alias("close_ma5"))
+
+    _land(spark, f"{base}/source", DELIVERIES[:2], BARS)
+    first = backward_factors.factors_available(spark, f"{base}/source", f"{base}/state")
+    assert rows_of(first, cols) == rows_of(expected(DELIVERIES[:2]), cols)
+    # The stream stopped; a later delivery restates a bar and inserts one mid-history, so the
+    # restarted stream must pick up only the new file and refresh the bars after the insert.
+    _land(spark, f"{base}/source", DELIVERIES[2:], BARS)
+    resumed = backward_factors.factors_available(spark, f"{base}/source", f"{base}/state")
+    assert rows_of(resumed, cols) == rows_of(expected(DELIVERIES), cols)
+    # A restart with no new files changes nothing.
+    again = backward_factors.factors_available(spark, f"{base}/source", f"{base}/state")
+    assert rows_of(again, cols) == rows_of(expected(DELIVERIES), cols)
+
+
 def test_streamed_export_matches_batch_export(spark):
     base = scratch()
     actions = [
