@@ -78,10 +78,13 @@ def export_batch(spark: SparkSession, batch: DataFrame, state_dir: str, export_d
 
 
 def start_backtest_export(bars: DataFrame, actions: DataFrame, state_dir: str,
-                          export_dir: str) -> StreamingQuery:
-    """Start keeping the export current; processes what is available, then stops."""
+                          export_dir: str, granularity: str = "month") -> StreamingQuery:
+    """Start keeping the export current; processes what is available, then stops.
+
+    ``granularity`` is the date period that partitions the stored bars (year, month or day).
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        export_batch(batch.sparkSession, batch, state_dir, export_dir, batch_id)
+        export_batch(batch.sparkSession, batch, state_dir, export_dir, batch_id, granularity)
 
     return (tagged_union(bars, actions).writeStream.foreachBatch(apply)
             .option("checkpointLocation", f"{state_dir}/checkpoint")

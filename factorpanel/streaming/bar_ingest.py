@@ -23,15 +23,16 @@ def bar_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
 
 
 def start_bar_ingest(stream: DataFrame, target: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, granularity: str = "month") -> StreamingQuery:
     """Start merging a bar stream into ``target``; returns the running query.
 
     With ``available_now`` the query processes every file present at start, one micro-batch
-    per trigger's worth of files, and then stops.
+    per trigger's worth of files, and then stops. ``granularity`` is the date period that
+    partitions ``target`` (year, month or day); keep it fixed for the life of the table.
     """
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         merge_current(batch.sparkSession, target, batch.select(*BARS.fieldNames()),
-                      staging=f"{checkpoint}/staging/{batch_id}")
+                      staging=f"{checkpoint}/staging/{batch_id}", granularity=granularity)
 
     writer = (stream.writeStream.foreachBatch(merge_batch)
               .option("checkpointLocation", f"{checkpoint}/progress"))

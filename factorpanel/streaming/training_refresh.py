@@ -62,14 +62,14 @@ def affected_keys(history: DataFrame, touched: DataFrame, reach: int = CONTEXT_R
 
 def refresh_run(spark: SparkSession, batch: DataFrame, fundamentals_schema: T.StructType,
                 shares: DataFrame, market_values: DataFrame, catalog: DataFrame,
-                state_dir: str, run_id: int) -> None:
+                state_dir: str, run_id: int, granularity: str = "month") -> None:
     """Apply one run's arrivals to the stored state and the training table."""
     staging = f"{state_dir}/staging/{run_id}"
     bars_target = f"{state_dir}/bars"
     bars = batch.where(F.col("_kind") == "bar").select(*BARS.fieldNames())
     reports = batch.where(F.col("_kind") == "report").select(*fundamentals_schema.fieldNames())
 
-    merge_current(spark, bars_target, bars, f"{staging}/bars")
+    merge_current(spark, bars_target, bars, f"{staging}/bars", granularity=granularity)
     run_reports = f"{state_dir}/reports/run={run_id}"
     if not is_complete(spark, run_reports):
         # A report without a usable filing date can never match a bar, so it is not kept.
@@ -84,7 +84,8 @@ def refresh_run(spark: SparkSession, batch: DataFrame, fundamentals_schema: T.St
         return
 
     touched = current_bars(bars).select("ticker", "date")
-    around = read_around(spark, bars_target, BARS, touched, 2 * CONTEXT_ROWS, 2 * CONTEXT_ROWS)
+    around = read_around(spark, bars_target, BARS, touched, 2 * CONTEXT_ROWS, 2 * CONTEXT_ROWS,
+                         granularity)
     new_reports = spark.read.schema(fundamentals_schema).parquet(run_reports)
     new_keys = new_reports.select("ticker", parse_iso_date("filing_date").alias("date"))
     keys = affected_keys(around, touched).unionByName(new_keys).distinct()
@@ -99,7 +100,7 @@ def refresh_run(spark: SparkSession, batch: DataFrame, fundamentals_schema: T.St
                   "left_semi")
             .drop("_filed_on"))
     scaled = scale_by_market_value(join_periods(redo, shares, market_values), catalog)
-    context = read_around(spark, bars_target, BARS, keys, CONTEXT_ROWS, CONTEXT_ROWS)
+    context = read_around(spark, bars_target, BARS, keys, CONTEXT_ROWS, CONTEXT_ROWS, granularity)
     fresh = join_filing_prices(scaled, context).withColumn(
         FILED_MONTH, F.date_format("date", "yyyy-MM"))
 
@@ -115,14 +116,17 @@ def refresh_run(spark: SparkSession, batch: DataFrame, fundamentals_schema: T.St
 
 def start_training_refresh(reports: DataFrame, bars: DataFrame, fundamentals_schema: T.StructType,
                            shares: DataFrame, market_values: DataFrame, catalog: DataFrame,
-                           state_dir: str) -> StreamingQuery:
-    """Start refreshing from the two arrival streams; processes what is available, then stops."""
+                           state_dir: str, granularity: str = "month") -> StreamingQuery:
+    """Start refreshing from the two arrival streams; processes what is available, then stops.
+
+    ``granularity`` is the date period that partitions the stored bars (year, month or day).
+    """
     tagged = (reports.withColumn("_kind", F.lit("report"))
               .unionByName(bars.withColumn("_kind", F.lit("bar")), allowMissingColumns=True))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         refresh_run(batch.sparkSession, batch, fundamentals_schema, shares, market_values,
-                    catalog, state_dir, batch_id)
+                    catalog, state_dir, batch_id, granularity)
 
     return (tagged.writeStream.foreachBatch(apply)
             .option("checkpointLocation", f"{state_dir}/checkpoint")

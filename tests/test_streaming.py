@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from factorpanel.functions import factors as fx
@@ -115,7 +116,8 @@ def test_backward_factors_resume_after_a_stop(spark):
     assert rows_of(again, cols) == rows_of(expected(DELIVERIES), cols)
 
 
-def test_streamed_export_matches_batch_export(spark):
+@pytest.mark.parametrize("granularity", ["month", "day"])
+def test_streamed_export_matches_batch_export(spark, granularity):
     base = scratch()
     actions = [
         [(D(2021, 1, 5), "split", "A", "a", 2.0, None, None)],
@@ -128,7 +130,8 @@ def test_streamed_export_matches_batch_export(spark):
     _land(spark, f"{base}/actions", [a for a in actions if a], CORP_ACTIONS)
     query = backtest_export.start_backtest_export(
         bar_ingest.bar_stream(spark, f"{base}/bars"),
-        backtest_export.action_stream(spark, f"{base}/actions"), f"{base}/state", f"{base}/export")
+        backtest_export.action_stream(spark, f"{base}/actions"), f"{base}/state", f"{base}/export",
+        granularity)
     query.awaitTermination()
     got = read_csv_by_date(spark, f"{base}/export", SPLIT_BARS_SCHEMA)
     everything = frame(spark, [r for d in DELIVERIES for r in d])
