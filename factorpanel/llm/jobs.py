@@ -7,6 +7,7 @@ identify it. The operators themselves return texts, spans and token ids.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +48,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts by kind and where they stand."""
     found = secrets.find_secrets(_table(spark, folder, "documents"))
     base = F.filter("found", lambda x: x["kind"].isin(*secrets.ALWAYS))
-    count = lambda keep: F.size(F.filter("found", keep)).cast("long")
+
+    def count(keep: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter("found", keep)).cast("long")
+
+    def of_kind(kind: str) -> Column:
+        return count(lambda x: x["kind"] == kind).alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *[count(lambda x, k=kind: x["kind"] == k).alias(f"n_{kind}")
-                    for kind in secrets.ALWAYS],
+        "doc_id", *map(of_kind, secrets.ALWAYS),
         F.sha2(secrets.listed(base), 256).alias("base_sha256"),
         secrets.listed(F.col("found")).alias("spans"),
         count(lambda x: x["live"]).alias("n_live"))
