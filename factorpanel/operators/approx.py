@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorpanel.functions.panel import DEFAULT_PANEL, Panel, col
-from factorpanel.operators.joins import broadcast_if_small
 
 # Accuracy of percentile sketches: rank error at most about 1/accuracy of a date's rows.
 DEFAULT_ACCURACY = 10_000
@@ -62,19 +61,16 @@ def bucket_from_cuts(x: str | Column, cuts: str | Column) -> Column:
 
 def approx_cross_section_quantile(df: DataFrame, x: str = "close", q: int = 5,
                                   accuracy: int = DEFAULT_ACCURACY, name: str | None = None,
-                                  panel: Panel = DEFAULT_PANEL,
-                                  max_broadcast_dates: int = 1_000_000) -> DataFrame:
+                                  panel: Panel = DEFAULT_PANEL) -> DataFrame:
     """Append the approximate bucket 1..q of ``x`` among the rows of its date.
 
     The input is checkpointed once and read three times: a percentile sketch per date, one
     grouped pass that settles cuts falling on tied values, and the bucket assignment. The
-    cut-point tables have one row per date, a calendar bound; each is materialised, counted and
-    broadcast when within ``max_broadcast_dates``, so the rows themselves are never shuffled or
-    sorted by date. Beyond the bound the cut points are joined by a shuffle.
+    cut-point tables have one row per date; Spark picks the joins from their measured sizes.
     """
     rows = df.checkpoint()
-    sketch = broadcast_if_small(approx_cut_points(rows, x, q, accuracy, panel), max_broadcast_dates)
-    cuts = broadcast_if_small(refine_cut_points(rows, sketch, x, q, panel), max_broadcast_dates)
+    sketch = approx_cut_points(rows, x, q, accuracy, panel)
+    cuts = refine_cut_points(rows, sketch, x, q, panel)
     out = rows.join(cuts, panel.date, "left")
     return out.withColumn(name or f"{x}_quintile", bucket_from_cuts(x, "_cuts")).drop("_cuts")
 

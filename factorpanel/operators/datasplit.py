@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from factorpanel.functions.text import subset_by_fraction, unit_hash
 
@@ -26,9 +25,3 @@ def assign_subsets(df: DataFrame, key: Sequence[str], seed: int = 42, train: flo
     Hashing a ticker key sends all rows of a ticker to the same set.
     """
     return df.withColumn(name, subset_by_fraction(unit_hash(seed, list(key)), train, dev))
-
-
-def subset_sizes_by_ticker(assigned: DataFrame, ticker: str = "ticker",
-                           name: str = "subset") -> DataFrame:
-    """One row per ticker: its set and its row count."""
-    return assigned.groupBy(ticker, name).agg(F.count(F.lit(1)).alias("row_count"))

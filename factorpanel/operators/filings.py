@@ -69,9 +69,3 @@ def attach_labels(scaled_reports: DataFrame, filing_prices: DataFrame) -> DataFr
     labels = filing_prices.select(*PERIOD_KEY, *label_cols)
     return scaled_reports.join(labels, list(PERIOD_KEY), "inner").select(
         *scaled_reports.columns, *label_cols)
-
-
-def filed_on(reports: DataFrame) -> DataFrame:
-    """Reports with a usable filing date, keyed for a price match."""
-    return reports.where(parse_iso_date("filing_date").isNotNull())
-

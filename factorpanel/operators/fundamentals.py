@@ -63,12 +63,12 @@ def indicator_columns(fundamentals: DataFrame,
 def catalog_codes(catalog: DataFrame, candidates: Sequence[str], unit: str = "Millions") -> set[str]:
     """Upper-cased catalog codes with the given unit, among the candidate column names.
 
-    The candidates are pushed into the filter, so no more names than the table has columns
-    reach the driver.
+    Codes match ignoring case, and repeated codes count once. The candidates are pushed into the
+    filter, so no more names than the table has columns reach the driver.
     """
     wanted = sorted({c.upper() for c in candidates})
     rows = (catalog.where((F.col("unit") == unit) & F.upper("code").isin(wanted))
-            .select(F.upper("code").alias("code")).limit(len(wanted) + 1).collect())
+            .select(F.upper("code").alias("code")).distinct().collect())
     return {r["code"] for r in rows}
 
 

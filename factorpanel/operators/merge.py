@@ -40,9 +40,6 @@ PERIOD_COLUMN = "bar_period"
 PERIOD_PATTERNS = {"year": ("yyyy", "%Y"), "month": ("yyyy-MM", "%Y-%m"),
                    "day": ("yyyy-MM-dd", "%Y-%m-%d")}
 
-# A partition list is bounded by the calendar; more values than this means a bad input.
-MAX_TOUCHED_PARTITIONS = 100_000
-
 
 def period_of(date: str | Column, granularity: str = "month") -> Column:
     """Text naming the period of a date (``yyyy``, ``yyyy-MM`` or ``yyyy-MM-dd``)."""
@@ -89,11 +86,9 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
         return None
 
 
-def distinct_values(df: DataFrame, column: str, bound: int = MAX_TOUCHED_PARTITIONS) -> list:
-    """Distinct values of a low-cardinality column (partition values), with a checked bound."""
-    rows = df.select(column).distinct().limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise ValueError(f"more than {bound} distinct {column} values in one batch")
+def distinct_values(df: DataFrame, column: str) -> list:
+    """Distinct non-null dates or periods of a column; the calendar bounds their number."""
+    rows = df.select(column).distinct().collect()
     return sorted(r[column] for r in rows if r[column] is not None)
 
 
@@ -203,12 +198,17 @@ def read_around(spark: SparkSession, target: str, schema: T.StructType, touched:
     starts at ``start_days`` calendar days (by default eight per row needed, enough for a
     sparsely quoted ticker) and grows fourfold only while some touched row lacks neighbours that
     its span says exist. A batch of recent bars therefore reads a few periods, not whole
-    histories.
+    histories. Touched dates beyond the stored ones, however far off, match no row. A table
+    that has rows but no spans raises, because its neighbours cannot be told.
     """
     t, d = key
     if not is_complete(spark, spans_path(target)):
-        return spark.createDataFrame([], schema)
-    dates = distinct_values(touched, d)
+        if read_partitioned(spark, target, schema) is None:
+            return spark.createDataFrame([], schema)
+        raise RuntimeError(f"{target} has no complete span table; rebuild it with update_spans")
+    ends = spark.read.parquet(spans_path(target)).agg(
+        F.min("first_date").alias("first"), F.max("last_date").alias("last")).first()
+    dates = distinct_values(touched.where(F.col(d).between(ends["first"], ends["last"])), d)
     tickers = touched.select(t).distinct()
     marks = touched.select(t, d).distinct().withColumn("_touched", F.lit(True))
     spans = spark.read.parquet(spans_path(target))

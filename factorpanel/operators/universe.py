@@ -117,20 +117,26 @@ def coverage_counts(left: DataFrame, right: DataFrame, names: tuple[str, str],
     return per.agg(*aggs)
 
 
+# Base-2 logarithm of the hashes a distinct-count sketch keeps (8 MB at most).
+SKETCH_SIZE = 20
+
+
 def approx_coverage_counts(left: DataFrame, right: DataFrame, names: tuple[str, str],
                            column: str = "ticker") -> DataFrame:
     """Like :func:`coverage_counts` but with distinct tickers estimated by theta sketches.
 
     One pass over the tagged rows builds a sketch per side; the common count is the estimate of
-    the sketches' intersection. Row counts stay exact.
+    the sketches' intersection. Row counts stay exact. A sketch keeps up to
+    ``2**SKETCH_SIZE`` hashes, so counts are exact up to about that many tickers, and a small
+    overlap of larger sides is still estimated from many shared hashes.
     """
     a, b = names
     tagged = (left.select(F.col(column).alias("ticker"), F.lit(True).alias("_left"))
               .unionByName(right.select(F.col(column).alias("ticker"),
                                         F.lit(False).alias("_left"))))
     sketches = tagged.agg(
-        F.theta_sketch_agg(F.when(F.col("_left"), F.col("ticker"))).alias("_sa"),
-        F.theta_sketch_agg(F.when(~F.col("_left"), F.col("ticker"))).alias("_sb"),
+        F.theta_sketch_agg(F.when(F.col("_left"), F.col("ticker")), SKETCH_SIZE).alias("_sa"),
+        F.theta_sketch_agg(F.when(~F.col("_left"), F.col("ticker")), SKETCH_SIZE).alias("_sb"),
         F.count_if(F.col("_left")).cast("bigint").alias(f"{a}_rows"),
         F.count_if(~F.col("_left")).cast("bigint").alias(f"{b}_rows"),
     )

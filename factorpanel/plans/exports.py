@@ -124,7 +124,7 @@ def csv_sink_single(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out = out_dir or new_output_dir(spark, "corp_actions_csv")
     write_csv(raw(spark, data_dir, "corp_actions"), out, single_file=True)
-    return read_csv(spark, out, CORP_ACTIONS)
+    return read_csv(spark, out, CORP_ACTIONS, multiLine="true")
 
 
 CORP_ACTIONS_SQL = "SELECT * FROM corp_actions"

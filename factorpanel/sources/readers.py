@@ -23,9 +23,11 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
 }
 
+# Tables with free text, which may hold line breaks. Their CSV files cannot be split between tasks.
+FREE_TEXT_TABLES = ("fundamentals", "corp_actions", "price_tickers", "fund_tickers")
+
 
 class SchemaMismatchError(ValueError):
     """A file does not hold the declared columns and types."""
@@ -69,35 +71,38 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one of the declared vendor tables from a folder of tables."""
-    return read_table(spark, table_path(data_dir, name, fmt), schemas.TABLE_SCHEMAS[name], fmt)
+    return read_table(spark, table_path(data_dir, name, fmt), schemas.TABLE_SCHEMAS[name], fmt,
+                      **_text_options(name, fmt))
 
 
-def catalog_entries(catalog: DataFrame) -> list[tuple[str, str]]:
-    """(code, data_type) pairs of a field catalog, in catalog order.
+def _text_options(name: str, fmt: str) -> dict[str, str]:
+    return {"multiLine": "true"} if fmt == "csv" and name in FREE_TEXT_TABLES else {}
 
-    A catalog describes columns, so it is bounded by the width of the table it describes; the
-    bound is checked before anything reaches the driver.
-    """
-    rows = catalog.select("code", "data_type").limit(schemas.MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > schemas.MAX_CATALOG_ROWS:
-        raise ValueError("field catalog exceeds the column bound of a table")
+
+def catalog_entries(catalog: DataFrame, columns: list[str]) -> list[tuple[str, str]]:
+    """(code, data_type) pairs of a field catalog for the given columns of a file."""
+    rows = catalog.where(F.upper("code").isin([c.upper() for c in columns])).select(
+        "code", "data_type").distinct().collect()
     return [(r["code"], r["data_type"]) for r in rows]
 
 
 def load_fundamentals(spark: SparkSession, data_dir: str, catalog: DataFrame | None = None,
                       fmt: str = "parquet") -> DataFrame:
-    """Read the statements table with the schema its field catalog declares."""
+    """Read the statements table with the schema its field catalog declares.
+
+    Columns come in the order of the file, whatever the order of the catalog.
+    """
     if catalog is None:
-        catalog = load(spark, data_dir, "field_catalog")
-    schema = schemas.fundamentals_schema(catalog_entries(catalog))
-    return read_table(spark, table_path(data_dir, "fundamentals", fmt), schema, fmt)
+        catalog = load(spark, data_dir, "field_catalog", fmt)
+    path = table_path(data_dir, "fundamentals", fmt)
+    columns = spark.read.format(fmt).option("header", "true").load(path).columns
+    place = {c.lower(): i for i, c in enumerate(columns)}
+    declared = schemas.fundamentals_schema(catalog_entries(catalog, columns))
+    schema = T.StructType(sorted(
+        declared.fields, key=lambda f: place.get(f.name.lower(), len(place))))
+    return read_table(spark, path, schema, fmt, **_text_options("fundamentals", fmt))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
     """Read CSV written with a header row into typed rows of a declared schema."""
     return read_table(spark, path, schema, "csv", **options)
-
-
-def with_partition_column(df: DataFrame, name: str, dtype: T.DataType) -> DataFrame:
-    """Cast a partition column discovered from folder names to its declared type."""
-    return df.withColumn(name, F.col(name).cast(dtype))

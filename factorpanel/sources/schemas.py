@@ -77,9 +77,6 @@ CURATED_INDICATORS = (
     "wavg_shares_out",
 )
 
-# Largest catalog the schema builder accepts; a column catalog is metadata, never data.
-MAX_CATALOG_ROWS = 10_000
-
 
 def fundamentals_schema(catalog: Iterable[tuple[str, str]]) -> T.StructType:
     """Schema of the statements table from (code, data_type) catalog entries.
@@ -95,8 +92,6 @@ def fundamentals_schema(catalog: Iterable[tuple[str, str]]) -> T.StructType:
         fields.append(T.StructField(code.lower(), dtype, True))
     names = {f.name for f in fields}
     fields += [T.StructField(n, t, True) for n, t in UNCATALOGUED_FUNDAMENTALS if n not in names]
-    if len(fields) > MAX_CATALOG_ROWS:
-        raise ValueError("field catalog is larger than any statements table could be")
     return T.StructType(fields)
 
 

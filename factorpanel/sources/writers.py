@@ -30,16 +30,16 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     """Write CSV with a header row.
 
     ``partition_by`` writes one folder per value (``<col>=<value>``), leaving that column out of
-    the files. Rows are first rebalanced by the partition columns, so each folder receives few
-    files while adaptive execution still splits an oversized folder across several writer
-    tasks. ``single_file`` writes exactly one data file.
+    the files. Rows are first dealt by these columns over ``spark.sql.shuffle.partitions`` writer
+    tasks, so each folder receives one file and small tables are written in parallel too.
+    ``single_file`` writes exactly one data file.
     """
     if single_file:
         df = df.repartition(1)
     elif partition_by:
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode(mode).options(**{k: v for k, v in CSV_OPTIONS.items()
-                                            if k != "multiLine"})
+        writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(writers, *partition_by)
+    writer = df.write.mode(mode).options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -31,7 +31,6 @@ from factorpanel.sources.schemas import BARS, CORP_ACTIONS
 SPLIT_SCHEMA = T.StructType([T.StructField("date", T.DateType()),
                              T.StructField("ticker", T.StringType()),
                              T.StructField("split", T.DoubleType())])
-_WRITE_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"}
 
 
 def action_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -65,8 +64,10 @@ def export_batch(spark: SparkSession, batch: DataFrame, state_dir: str, export_d
         if not dates:
             return
         periods = sorted({period_name(d, granularity) for d in dates})
-        cur = read_partitioned(spark, f"{state_dir}/bars", BARS,
-                               values=periods).where(F.col("date").isin(dates))
+        stored = read_partitioned(spark, f"{state_dir}/bars", BARS, values=periods)
+        if stored is None:
+            return  # splits that arrive before any bar of their period wait for it
+        cur = stored.where(F.col("date").isin(dates))
         all_splits = spark.read.schema(SPLIT_SCHEMA).parquet(f"{state_dir}/splits").where(
             F.col("date").isin(dates)).select("date", "ticker", "split")
         rows = attach_splits(cur.select(*BARS.fieldNames()), all_splits)
@@ -74,7 +75,7 @@ def export_batch(spark: SparkSession, batch: DataFrame, state_dir: str, export_d
     else:
         content = None
     overwrite_partitions(spark, content, export_dir, export_staging, partition_col="date",
-                         fmt="csv", options=_WRITE_OPTIONS)
+                         fmt="csv", options=CSV_OPTIONS)
 
 
 def start_backtest_export(bars: DataFrame, actions: DataFrame, state_dir: str,
