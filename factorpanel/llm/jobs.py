@@ -113,6 +113,6 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     encoded = pieces.encode(docs.withColumn("expected", F.xxhash64(F.coalesce("text", F.lit("")))),
                             model)
-    return pieces.decode(encoded.withColumn("tokens", F.col("ids")), model).select(
-        "doc_id", F.size("tokens").alias("n_tokens"), F.col("tokens").alias("ids"),
+    return pieces.decode(encoded, model).select(
+        "doc_id", F.size("ids").alias("n_tokens"), "ids",
         (F.xxhash64("text") == F.col("expected")).alias("round_trip"))

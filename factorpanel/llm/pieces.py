@@ -9,8 +9,10 @@ encoding the whole text, and each distinct cut is encoded once.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 UNIGRAM, BPE = 1, 2  # model types
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6  # piece types
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
+THREADS = "2"  # per Python worker; more of them mostly wait for each other
 _CUTS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -40,7 +43,6 @@ class PieceTokenizer:
 
     def __init__(self, model: bytes):
         from sentencepiece import sentencepiece_model_pb2
-        from tokenizers import AddedToken, Tokenizer, models
 
         proto = sentencepiece_model_pb2.ModelProto()
         proto.ParseFromString(model)
@@ -52,22 +54,7 @@ class PieceTokenizer:
         self.prefix, self.squeeze = spec.add_dummy_prefix, spec.remove_extra_whitespaces
         self.pieces = [p.piece for p in proto.pieces]
         self.types = [p.type for p in proto.pieces]
-        unknown = self.types.index(UNKNOWN)
-        fallback = BYTE in self.types
-        usable = {p.piece: p.score for p in proto.pieces if p.type in (NORMAL, USER_DEFINED)}
-        self.cuts = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in usable)
-        if kind == BPE:
-            self.tokenizer = Tokenizer(models.BPE(
-                vocab={p: i for i, p in enumerate(self.pieces)}, merges=_merges(usable),
-                unk_token=self.pieces[unknown], fuse_unk=True, byte_fallback=fallback))
-        else:
-            self.tokenizer = Tokenizer(models.Unigram(
-                [(p.piece, p.score) for p in proto.pieces], unk_id=unknown,
-                byte_fallback=fallback))
-        user = [AddedToken(p, normalized=False) for p, t in zip(self.pieces, self.types)
-                if t == USER_DEFINED]
-        if user:
-            self.tokenizer.add_tokens(user)
+        self.kind, self.scores = kind, [p.score for p in proto.pieces]
         self.charsmap = None
         if spec.precompiled_charsmap:
             from tokenizers import normalizers
@@ -78,6 +65,34 @@ class PieceTokenizer:
                     else " ⁇ ".encode() if t == UNKNOWN
                     else p.replace(SPACE, " ").encode() for p, t in zip(self.pieces, self.types)]
 
+    @cached_property
+    def tokenizer(self):
+        """The library's tokenizer; decoding does without it."""
+        from tokenizers import AddedToken, Tokenizer, models
+
+        unknown, fallback = self.types.index(UNKNOWN), BYTE in self.types
+        if self.kind == BPE:
+            own = Tokenizer(models.BPE(
+                vocab={p: i for i, p in enumerate(self.pieces)}, merges=_merges(self._usable()),
+                unk_token=self.pieces[unknown], fuse_unk=True, byte_fallback=fallback))
+        else:
+            own = Tokenizer(models.Unigram(list(zip(self.pieces, self.scores)), unk_id=unknown,
+                                           byte_fallback=fallback))
+        user = [AddedToken(p, normalized=False) for p, t in zip(self.pieces, self.types)
+                if t == USER_DEFINED]
+        if user:
+            own.add_tokens(user)
+        return own
+
+    @cached_property
+    def cuts(self) -> bool:
+        """Whether texts may be cut before spaces: no piece has a space after something else."""
+        return not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self._usable())
+
+    def _usable(self) -> dict[str, float]:
+        return {p: s for p, s, t in zip(self.pieces, self.scores, self.types)
+                if t in (NORMAL, USER_DEFINED)}
+
     def normalize(self, text: str) -> str:
         """The text as the model sees it, spaces marked."""
         if self.charsmap is not None:
@@ -116,6 +131,7 @@ def _tokenizer(model: bytes) -> PieceTokenizer:
 
 
 def _encode_rows(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    os.environ.setdefault("RAYON_NUM_THREADS", THREADS)
     tokenizer = _tokenizer(model)
     for batch in batches:
         for at in range(0, batch.num_rows, 200):
@@ -127,11 +143,12 @@ def _encode_rows(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa
                 "ids": pa.ListArray.from_arrays(edges, np.concatenate(ids) if ids else [])})
 
 
-def _decode_rows(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+def _decode_rows(batches: Iterator[pa.RecordBatch], model: bytes,
+                 ids_column: str) -> Iterator[pa.RecordBatch]:
     tokenizer = _tokenizer(model)
     for batch in batches:
         texts = [tokenizer.decode(np.asarray(x.values)) if x.is_valid else ""
-                 for x in batch.column("_ids")]
+                 for x in batch.column("_row").field(ids_column)]
         yield pa.record_batch({"_row": batch.column("_row"), "text": pa.array(texts, pa.string())})
 
 
@@ -149,9 +166,12 @@ def encode(docs: DataFrame, model: bytes, text_column: str = "text") -> DataFram
 
 
 def decode(encoded: DataFrame, model: bytes, ids_column: str = "ids") -> DataFrame:
-    """The other columns of ``encoded`` with ``text``, rebuilt from the ids; null ids give ''."""
-    row = F.struct(*[c for c in encoded.columns if c not in ("text", ids_column)])
-    rows = encoded.select(F.col(ids_column).alias("_ids"), row.alias("_row"))
+    """``encoded`` with ``text``, rebuilt from the ids; null ids give an empty text.
+
+    An input column named ``text`` is replaced.
+    """
+    row = F.struct(*[c for c in encoded.columns if c != "text"])
+    rows = encoded.select(row.alias("_row"))
     kind = rows.schema["_row"].dataType.simpleString()
-    return rows.mapInArrow(lambda batches: _decode_rows(batches, model),
+    return rows.mapInArrow(lambda batches: _decode_rows(batches, model, ids_column),
                            f"_row {kind}, text string").select("_row.*", "text")
