@@ -154,3 +154,44 @@ def check_report_keys(fundamentals: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_distinct("last_changed_date").alias("n_versions"))
             .where(F.col("n_rows") > 1))
+
+
+# Groups of statement columns: output name, the catalog's role and, for indicators, its statement.
+FIELD_GROUPS = {
+    "identifiers": ("identifier", None),
+    "texts": ("text", None),
+    "income_statement": ("indicator", "Income Statement"),
+    "balance_sheet": ("indicator", "Balance Sheet"),
+    "cash_flow_statement": ("indicator", "Cash Flow Statement"),
+    "supplementary_cash_flow": ("indicator", "Supplementary Cash Flow"),
+}
+
+
+def group_columns(fundamentals: DataFrame, catalog: DataFrame) -> dict[str, list[str]]:
+    """The statement columns of every catalog group, in table order; codes match ignoring case."""
+    names = {c.upper(): c for c in fundamentals.columns}
+    rows = (catalog.where(F.upper("code").isin(list(names)))
+            .select(F.upper("code").alias("code"), "role", "statement").distinct().collect())
+    found = {(r["code"], r["role"], r["statement"] if r["role"] == "indicator" else None)
+             for r in rows}
+    return {group: [c for code, c in names.items() if (code, role, statement) in found]
+            for group, (role, statement) in FIELD_GROUPS.items()}
+
+
+def fields_of_groups(fundamentals: DataFrame, catalog: DataFrame,
+                     groups: Sequence[str] = tuple(FIELD_GROUPS),
+                     keys: Sequence[str] = ("m_ticker", "per_type", "per_end_date",
+                                            "last_changed_date")) -> DataFrame:
+    """Report keys and one map per group from lower-case column name to value.
+
+    Ask for one group alone by its name, e.g. ``groups=["balance_sheet"]``; only its columns are
+    read then. Indicators keep their doubles, identifiers and texts are given as text.
+    """
+    columns = group_columns(fundamentals, catalog)
+
+    def as_map(group: str) -> Column:
+        kind = "double" if FIELD_GROUPS[group][0] == "indicator" else "string"
+        entries = [x for c in columns[group]
+                   for x in (F.lit(c.lower()), F.col(f"`{c}`").cast(kind))]
+        return F.create_map(*entries).cast(f"map<string,{kind}>").alias(group)
+    return fundamentals.select(*keys, *[as_map(g) for g in groups])

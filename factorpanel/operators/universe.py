@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -147,3 +147,37 @@ def approx_coverage_counts(left: DataFrame, right: DataFrame, names: tuple[str,
         F.theta_sketch_estimate("_sb").cast("bigint").alias(f"{b}_tickers"),
         f"{a}_rows", f"{b}_rows",
     )
+
+
+# Evidence that a company and a security are the same, strongest first.
+EVIDENCE = ("ticker and name", "name only", "ticker only", "none")
+
+
+def plain_name(name: str) -> Column:
+    """Lower-case letters and digits of a name, accents kept; null if none are left."""
+    return F.nullif(F.regexp_replace(F.lower(name), r"[^\p{L}\p{Nd}]", ""), F.lit(""))
+
+
+def match_companies(companies: DataFrame, securities: DataFrame) -> DataFrame:
+    """Each company with the securities that its ticker and name match best.
+
+    ``companies`` has ``m_ticker, ticker, comp_name``, ``securities`` has ``permaticker, ticker,
+    name``. Two equi-joins, on ticker and on name, find every pair with evidence; equally good
+    matches all stay, and a company without any keeps one row with a null ``permaticker``.
+    """
+    left = companies.select("m_ticker", "ticker", plain_name("comp_name").alias("_name")).distinct()
+    right = securities.select("permaticker", F.col("ticker").alias("_ticker"),
+                              plain_name("name").alias("_other")).distinct()
+    same_name = F.coalesce(F.col("_name") == F.col("_other"), F.lit(False))
+    by_ticker = left.join(right, F.col("ticker") == F.col("_ticker")).select(
+        "m_ticker", "permaticker", F.when(same_name, 0).otherwise(2).alias("_weakness"))
+    by_name = left.join(right, F.col("_name") == F.col("_other")).select(
+        "m_ticker", "permaticker", F.lit(1).alias("_weakness"))
+    nothing = left.select("m_ticker", F.lit(None).cast("long").alias("permaticker"),
+                          F.lit(3).alias("_weakness"))
+    pairs = (by_ticker.unionByName(by_name).unionByName(nothing)
+             .groupBy("m_ticker", "permaticker").agg(F.min("_weakness").alias("_weakness")))
+    best = F.min("_weakness").over(Window.partitionBy("m_ticker"))
+    return pairs.withColumn("_best", best).where("_weakness = _best").select(
+        "m_ticker", "permaticker",
+        F.element_at(F.array(*map(F.lit, EVIDENCE)), F.col("_weakness") + 1).alias("evidence"))

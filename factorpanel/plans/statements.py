@@ -15,6 +15,7 @@ import argparse
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorpanel.operators import fundamentals as fo
 from factorpanel.operators.filings import attach_labels as attach
@@ -22,8 +23,9 @@ from factorpanel.operators.filings import join_filing_prices as match_filings
 from factorpanel.operators.universe import distinct_pairs
 from factorpanel.plans.inputs import current, fundamentals, raw
 from factorpanel.session import new_output_dir
+from factorpanel.sources.readers import read_csv
 from factorpanel.sources.schemas import CURATED_INDICATORS, FUNDAMENTAL_DATE_COLUMNS
-from factorpanel.sources.writers import write_table
+from factorpanel.sources.writers import write_csv, write_table
 
 log = logging.getLogger(__name__)
 
@@ -186,9 +188,10 @@ def build_training_table(fund: DataFrame, shares: DataFrame, market_values: Data
     return match_filings(build_scaled_reports(fund, shares, market_values, catalog), bars)
 
 
-def _inputs(spark: SparkSession, data_dir: str):
-    return (fundamentals(spark, data_dir), raw(spark, data_dir, "shares"),
-            raw(spark, data_dir, "market_values"), raw(spark, data_dir, "field_catalog"))
+def _inputs(spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    return (fundamentals(spark, data_dir, fmt),
+            *[raw(spark, data_dir, name, fmt)
+              for name in ("shares", "market_values", "field_catalog")])
 
 
 def _persist(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
@@ -207,6 +210,26 @@ def training_table(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _persist(spark, table, "training_table", out_dir)
 
 
+def training_table_from_csv(spark: SparkSession, data_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Build the training table from a folder of CSV exports and write it as CSV.
+
+    Types come from the declared schemas and columns are matched to each header by name. The
+    files written have one column per indicator; the result is read back from them, with the
+    indicators gathered into their map again.
+    """
+    fund, shares, mv, catalog = _inputs(spark, data_dir, "csv")
+    names = fo.indicator_columns(fund)
+    table = build_training_table(fund, shares, mv, catalog,
+                                 current(spark, data_dir, fmt="csv"))
+    wide = table.select(*[c for c in table.columns if c != "indicators"],
+                        *[F.col("indicators")[c].alias(c) for c in names])
+    path = out_dir or new_output_dir(spark, "training_table_csv")
+    write_csv(wide, path)
+    written = read_csv(spark, path, wide.schema, multiLine="true")
+    return written.withColumn("indicators", fo.indicator_map(names)).select(table.columns)
+
+
 def scaled_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the market-value-scaled statements and return them as written."""
     return _persist(spark, build_scaled_reports(*_inputs(spark, data_dir)),

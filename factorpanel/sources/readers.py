@@ -26,7 +26,8 @@ CSV_OPTIONS = {
 }
 
 # Tables with free text, which may hold line breaks. Their CSV files cannot be split between tasks.
-FREE_TEXT_TABLES = ("fundamentals", "corp_actions", "price_tickers", "fund_tickers")
+FREE_TEXT_TABLES = ("fundamentals", "shares", "market_values", "corp_actions", "price_tickers",
+                    "fund_tickers")
 
 
 class SchemaMismatchError(ValueError):
@@ -69,10 +70,23 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def in_file_order(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> T.StructType:
+    """A declared schema with its columns in the order of the file; missing ones come last."""
+    columns = spark.read.format(fmt).option("header", "true").load(path).columns
+    place = {c.lower(): i for i, c in enumerate(columns)}
+    return T.StructType(sorted(
+        schema.fields, key=lambda f: place.get(f.name.lower(), len(place))))
+
+
 def load(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one of the declared vendor tables from a folder of tables."""
-    return read_table(spark, table_path(data_dir, name, fmt), schemas.TABLE_SCHEMAS[name], fmt,
-                      **_text_options(name, fmt))
+    """Read one of the declared vendor tables from a folder of tables.
+
+    CSV columns are matched to the header by name, whatever their order in the file.
+    """
+    path, schema = table_path(data_dir, name, fmt), schemas.TABLE_SCHEMAS[name]
+    found = in_file_order(spark, path, schema, fmt) if fmt == "csv" else schema
+    return read_table(spark, path, found, fmt, **_text_options(name, fmt)).select(
+        *schema.fieldNames())
 
 
 def _text_options(name: str, fmt: str) -> dict[str, str]:
@@ -82,7 +96,7 @@ def _text_options(name: str, fmt: str) -> dict[str, str]:
 def catalog_entries(catalog: DataFrame, columns: list[str]) -> list[tuple[str, str]]:
     """(code, data_type) pairs of a field catalog for the given columns of a file."""
     rows = catalog.where(F.upper("code").isin([c.upper() for c in columns])).select(
-        "code", "data_type").distinct().collect()
+        F.upper("code").alias("code"), "data_type").distinct().collect()
     return [(r["code"], r["data_type"]) for r in rows]
 
 
@@ -96,10 +110,8 @@ def load_fundamentals(spark: SparkSession, data_dir: str, catalog: DataFrame | N
         catalog = load(spark, data_dir, "field_catalog", fmt)
     path = table_path(data_dir, "fundamentals", fmt)
     columns = spark.read.format(fmt).option("header", "true").load(path).columns
-    place = {c.lower(): i for i, c in enumerate(columns)}
     declared = schemas.fundamentals_schema(catalog_entries(catalog, columns))
-    schema = T.StructType(sorted(
-        declared.fields, key=lambda f: place.get(f.name.lower(), len(place))))
+    schema = in_file_order(spark, path, declared, fmt)
     return read_table(spark, path, schema, fmt, **_text_options("fundamentals", fmt))
 
 
