@@ -11,8 +11,10 @@ in the same text or another one. Overlapping occurrences count, and matches neve
 3. ``RunLengthIndex`` builds the Burrows-Wheeler transform of a bounded batch of such pieces, keeps
    the match length at the ends of its runs, and derives the longest match of every position from
    the last kept one before it. Positions with ``min_bytes`` or more start repeated windows.
-4. An anchor with more variants than a batch holds is dealt over several batches. Each batch then
-   also reports one hash per distinct window, and windows found by several batches are repeated.
+4. An anchor with more variants than a batch holds is dealt over several batches. Windows that hold
+   the anchor at nearly the same place share most of their bytes, their core. Each batch reports
+   the cores of its distinct windows, and only windows whose core several batches report are
+   compared one by one.
 
 Copies are counted before anything is gathered, so a passage that stands in a third of all texts
 costs one row per text and one indexed copy.
@@ -32,6 +34,7 @@ from factorpanel.llm.text import RangeHash, Slice, mixed, row_key, slices, store
 ANCHOR_BYTES = 128
 VARIANTS_PER_BATCH = 2000
 BATCH_BYTES = 1 << 20
+WINDOWS_PER_CORE = 32
 END = 0xFF  # never a byte of UTF-8
 
 _ANCHOR_HASH, _CONTENT_HASH = RangeHash(5), RangeHash(6)
@@ -210,17 +213,47 @@ class RunLengthIndex:
         return out[0], out[1]
 
 
-_FOUND = "_id long, _fp long, start int, windows int, first long, second long, known boolean"
+_FOUND = ("_id long, _fp long, start int, windows int, anchor long, deal int, core long, "
+          "piece binary")
+
+
+def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary column in one row, and the length of each value."""
+    values = column.cast(pa.large_binary())
+    ends = np.frombuffer(values.buffers()[1], np.int64)[
+        values.offset:values.offset + len(values) + 1]
+    return np.frombuffer(values.buffers()[2], np.uint8)[ends[0]:ends[-1]], np.diff(ends)
+
+
+def _cores(data: np.ndarray, new: np.ndarray, piece: np.ndarray, anchors: np.ndarray,
+           min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last of the windows ``new`` that share a core, and the hash of that core.
+
+    The core of neighbouring windows is what all of them cover. Cores lie at fixed distances from
+    the anchor, so equal windows have equal cores.
+    """
+    anchor_bytes = min(ANCHOR_BYTES, min_bytes)
+    sums = _ANCHOR_HASH.sums(data)
+    at = np.arange(len(data) - anchor_bytes + 1)
+    hit = np.flatnonzero(_ANCHOR_HASH.ranges(sums, at, at + anchor_bytes)
+                         == anchors.view(np.uint64)[piece[at]])
+    # The leftmost hit in a piece is its anchor.
+    place = np.zeros(len(anchors), np.int64)
+    place[piece[hit][::-1]] = hit[::-1]
+    width = min(WINDOWS_PER_CORE, min_bytes)
+    core = (place[piece[new]] - new) // width
+    change = (piece[new][1:] != piece[new][:-1]) | (core[1:] != core[:-1])
+    head = np.flatnonzero(np.append(True, change))
+    tail = np.flatnonzero(np.append(change, True))
+    start = place[piece[new[head]]] - core[head] * width
+    content = _CONTENT_HASH.ranges(_CONTENT_HASH.sums(data), start, start + min_bytes - width + 1)
+    return new[head], new[tail], content
 
 
 def _search(table: pa.Table, min_bytes: int) -> pa.RecordBatch:
-    """Repeated windows of a batch of pieces, and a hash per distinct window of dealt anchors."""
+    """Repeated windows of a batch of pieces, and the cores of the windows of dealt anchors."""
     column = lambda name: table.column(name).to_numpy()
-    texts = table.column("piece").combine_chunks().cast(pa.large_binary())
-    lengths = np.diff(np.frombuffer(texts.buffers()[1], np.int64)[
-        texts.offset:texts.offset + len(texts) + 1])
-    low = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset]
-    raw = np.frombuffer(texts.buffers()[2], np.uint8)[low:low + lengths.sum()]
+    raw, lengths = _flat(table.column("piece").combine_chunks())
     starts = np.append(0, np.cumsum(lengths + 8)[:-1])
     ends = starts + lengths
     data = np.full(int((lengths + 8).sum()), END, np.uint8)
@@ -241,21 +274,38 @@ def _search(table: pa.Table, min_bytes: int) -> pa.RecordBatch:
     edge = np.flatnonzero(found[1:] != found[:-1])
     head, tail = edge[::2], edge[1::2]
     dealt = np.flatnonzero(begins & column("dealt")[piece] & (before < min_bytes))
-    both = np.concatenate([head, dealt])
+    first, last, core = (_cores(data, dealt, piece, column("anchor"), min_bytes) if len(dealt)
+                         else (dealt, dealt, np.empty(0, np.uint64)))
+    both = np.concatenate([head, first])
     owner = piece[both]
-    none = np.concatenate([np.ones(len(head), bool), np.zeros(len(dealt), bool)])
-    hashes = [np.concatenate([np.zeros(len(head), np.uint64),
-                              h.ranges(h.sums(data), dealt, dealt + min_bytes)])
-              if len(dealt) else np.zeros(len(head), np.uint64)
-              for h in (_ANCHOR_HASH, _CONTENT_HASH)]
-    known = np.concatenate([np.ones(len(head), bool), (repeated | ~alone)[dealt]])
+    none = np.arange(len(both)) < len(head)
     return pa.record_batch({
         "_id": column("_id")[owner], "_fp": column("_fp")[owner],
         "start": (both + offset[owner]).astype(np.int32),
-        "windows": np.concatenate([tail - head, np.ones(len(dealt), np.int64)]).astype(np.int32),
-        "first": pa.array(hashes[0].view(np.int64), mask=none),
-        "second": pa.array(hashes[1].view(np.int64), mask=none),
-        "known": known})
+        "windows": np.concatenate([tail - head, last - first + 1]).astype(np.int32),
+        "anchor": column("anchor")[owner], "deal": column("deal")[owner],
+        "core": pa.array(np.concatenate([np.zeros(len(head), np.int64), core.view(np.int64)]),
+                         mask=none),
+        "piece": pa.array([None] * len(head) + [data[a:b + min_bytes].tobytes()
+                                                for a, b in zip(first, last)], pa.binary())})
+
+
+def _window_rows(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """One row with a hash for every window of the given pieces."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        data, lengths = _flat(batch.column("piece"))
+        windows = lengths - min_bytes + 1
+        row = np.repeat(np.arange(len(windows)), windows)
+        nth = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+        at = (np.cumsum(lengths) - lengths)[row] + nth
+        first, second = (h.ranges(h.sums(data), at, at + min_bytes).view(np.int64)
+                         for h in (_ANCHOR_HASH, _CONTENT_HASH))
+        yield pa.record_batch({
+            "_id": batch.column("_id").to_numpy()[row], "_fp": batch.column("_fp").to_numpy()[row],
+            "start": (batch.column("start").to_numpy()[row] + nth).astype(np.int32),
+            "first": first, "second": second})
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -332,14 +382,21 @@ def repeated_windows(docs: DataFrame, min_bytes: int) -> DataFrame:
         .mapInArrow(lambda batches: (_search(table, min_bytes)
                                      for table in _whole_anchors(batches)), _FOUND),
         "repeat-found")
-    across = found.where("first is not null").groupBy("first", "second").agg(
-        F.count("*").alias("_n"),
-        F.collect_list(F.when(~F.col("known"), F.struct("_id", "_fp", "start", "windows")))
-        .alias("at")).where("_n > 1").select(F.inline("at"))
+    cores = found.where("core is not null")
+    met = cores.groupBy("anchor", "core").agg(
+        F.min("deal").alias("_low"), F.max("deal").alias("_high")).where("_low < _high")
+    across = (cores.join(met, ["anchor", "core"], "left_semi")
+              .select("_id", "_fp", "start", "piece")
+              .mapInArrow(lambda batches: _window_rows(batches, min_bytes),
+                          "_id long, _fp long, start int, first long, second long")
+              .groupBy("first", "second")
+              .agg(F.count("*").alias("_n"),
+                   F.collect_list(F.struct("_id", "_fp", "start", F.lit(1).alias("windows")))
+                   .alias("at")).where("_n > 1").select(F.inline("at")))
     columns = ["_id", "_fp", "start", "windows"]
     return (candidates.where("anchor is null").select(columns)
             .unionByName(full.select(columns))
-            .unionByName(found.where("first is null").select(columns))
+            .unionByName(found.where("core is null").select(columns))
             .unionByName(across.select(columns)))
 
 

@@ -42,7 +42,8 @@ def made_up_texts(rng, size):
     return texts
 
 
-@pytest.mark.parametrize("size,variants", [(60, 2000), (150, 2000), (60, 3), (150, 4)])
+@pytest.mark.parametrize("size,variants", [(60, 2000), (150, 2000), (60, 3), (150, 4),
+                                           (260, 3)])
 def test_matches_brute_force(spark, documents, monkeypatch, size, variants):
     monkeypatch.setattr(repeats, "VARIANTS_PER_BATCH", variants)
     texts = made_up_texts(random.Random(size + variants), size)
