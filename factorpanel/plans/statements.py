@@ -293,11 +293,15 @@ def filter_filed(spark: SparkSession, data_dir: str) -> DataFrame:
     return fo.filter_filed(fundamentals(spark, data_dir)).select(*fo.REPORT_COLUMNS)
 
 
-def distinct_filers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (company, ticker) pairs with at least one filed report; logs their count."""
-    pairs = distinct_pairs(fo.filter_filed(fundamentals(spark, data_dir)),
-                           ["m_ticker", "ticker"])
-    log.info("distinct filers: %d", pairs.count())
+def distinct_filers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct (company, ticker) pairs with at least one filed report.
+
+    Writes ``<out>/rows`` and, from the written pairs, their number to ``<out>/counts``.
+    """
+    out = out_dir or new_output_dir(spark, "distinct_filers")
+    pairs = _persist(spark, distinct_pairs(fo.filter_filed(fundamentals(spark, data_dir)),
+                                           ["m_ticker", "ticker"]), "", f"{out}/rows")
+    write_table(pairs.agg(F.count(F.lit(1)).alias("pairs")), f"{out}/counts")
     return pairs
 
 
@@ -311,14 +315,14 @@ def check_report_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return fo.check_report_keys(fundamentals(spark, data_dir))
 
 
-def load_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Statements read with the declared schema, date text turned into dates.
 
-    Logs how many date values did not parse (one aggregate over the date columns).
+    Writes to ``<out>/counts`` how many values of each date column did not parse.
     """
     fund = fundamentals(spark, data_dir)
-    bad = fo.count_unparsed_dates(fund, FUNDAMENTAL_DATE_COLUMNS).first()
-    log.info("unparsed statement dates: %s", bad.asDict() if bad else {})
+    out = out_dir or new_output_dir(spark, "load_fundamentals")
+    write_table(fo.count_unparsed_dates(fund, FUNDAMENTAL_DATE_COLUMNS), f"{out}/counts")
     return fo.parse_date_columns(
         fund.select("m_ticker", "ticker", "per_type", *FUNDAMENTAL_DATE_COLUMNS),
         FUNDAMENTAL_DATE_COLUMNS)

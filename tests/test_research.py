@@ -80,3 +80,13 @@ def test_training_table_from_csv_equals_the_one_from_parquet(spark, sf_small):
         table.select(*reversed(table.columns)).write.options(**CSV_OPTIONS).csv(
             f"{folder}/{name}.csv")
     assert assert_same(st.training_table_from_csv(spark, folder), st.TRAINING_TABLE_SQL, sf_small)
+
+
+def test_statement_jobs_store_their_counts(spark, odd_dir):
+    out = new_output_dir(spark, "counts")
+    pairs = st.distinct_filers(spark, odd_dir, f"{out}/filers")
+    assert spark.read.parquet(f"{out}/filers/counts").first()["pairs"] == pairs.count() > 0
+    dates = st.load_fundamentals(spark, odd_dir, f"{out}/dates")
+    bad = spark.read.parquet(f"{out}/dates/counts").first()["filing_date"]
+    given = st.read_fundamentals(spark, odd_dir).where("filing_date is not null").count()
+    assert bad == given - dates.where("filing_date is not null").count()
