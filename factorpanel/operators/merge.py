@@ -105,7 +105,13 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame | None, target: str,
         staged = spark.read.schema(df.schema).parquet(staging)
     else:
         staged = spark.read.parquet(staging)
-    writer = (staged.hint("rebalance", partition_col).write.mode("overwrite")
+    replace_partitions(staged, target, partition_col, fmt, options)
+
+
+def replace_partitions(rows: DataFrame, target: str, partition_col: str, fmt: str = "parquet",
+                       options: dict[str, str] | None = None) -> None:
+    """Replace the partitions of ``target`` that ``rows`` holds, and no others."""
+    writer = (rows.hint("rebalance", partition_col).write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col))
     writer.format(fmt).options(**(options or {})).save(target)
 

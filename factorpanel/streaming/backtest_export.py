@@ -2,7 +2,7 @@
 
 Bars and corporate actions arrive as separate streams; they are tagged and unioned into one
 stream so each micro-batch sees both. Per batch: bars merge into the current-bar table, split
-events are stored under the batch's id (a replay rewrites the same folder), and only the dates
+events are stored by period under the batch's number (a replay rewrites them), and only the dates
 that received a bar or a split are recomputed and swapped into the export, one CSV folder per
 date. A date's folder is therefore rewritten whenever a newer version of one of its bars or a
 new split for it arrives.
@@ -16,17 +16,19 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from factorpanel.operators.actions import attach_splits, split_events
-from factorpanel.operators.bars import current_bars
 from factorpanel.operators.merge import (
+    PERIOD_COLUMN,
     distinct_values,
     is_complete,
     merge_current,
     overwrite_partitions,
     period_name,
+    period_of,
     read_partitioned,
 )
 from factorpanel.sources.readers import CSV_OPTIONS
 from factorpanel.sources.schemas import BARS, CORP_ACTIONS
+from factorpanel.streaming.batches import start_batches, store_arrivals
 
 SPLIT_SCHEMA = T.StructType([T.StructField("date", T.DateType()),
                              T.StructField("ticker", T.StringType()),
@@ -47,47 +49,46 @@ def tagged_union(bars: DataFrame, actions: DataFrame) -> DataFrame:
 
 
 def export_batch(spark: SparkSession, batch: DataFrame, state_dir: str, export_dir: str,
-                 batch_id: int, granularity: str = "month") -> None:
+                 batch_id: int, staging: str, splits_dir: str,
+                 granularity: str = "month") -> None:
     """Apply one micro-batch of bars and actions to the state and the export."""
-    staging = f"{state_dir}/staging/{batch_id}"
     bars = batch.where(F.col("_kind") == "bar").select(*BARS.fieldNames())
     actions = batch.where(F.col("_kind") == "action").select("date", "action", "ticker", "value")
     merge_current(spark, f"{state_dir}/bars", bars, f"{staging}/bars", granularity=granularity)
-    splits_path = f"{state_dir}/splits/batch={batch_id}"
-    if not is_complete(spark, splits_path):
-        split_events(actions).write.mode("overwrite").parquet(splits_path)
+    splits = split_events(actions)
+    store_arrivals(splits.withColumn(PERIOD_COLUMN, period_of("date", granularity)), batch_id,
+                   splits_dir, PERIOD_COLUMN)
     export_staging = f"{staging}/export"
-    if not is_complete(spark, export_staging):
-        touched = (current_bars(bars).select("date")
-                   .unionByName(spark.read.schema(SPLIT_SCHEMA).parquet(splits_path).select("date")))
-        dates = distinct_values(touched, "date")
-        if not dates:
-            return
+    if is_complete(spark, export_staging):
+        content = None
+    else:
+        dates = distinct_values(bars.select("date").unionByName(splits.select("date")), "date")
         periods = sorted({period_name(d, granularity) for d in dates})
         stored = read_partitioned(spark, f"{state_dir}/bars", BARS, values=periods)
         if stored is None:
             return  # splits that arrive before any bar of their period wait for it
-        cur = stored.where(F.col("date").isin(dates))
-        all_splits = spark.read.schema(SPLIT_SCHEMA).parquet(f"{state_dir}/splits").where(
-            F.col("date").isin(dates)).select("date", "ticker", "split")
-        rows = attach_splits(cur.select(*BARS.fieldNames()), all_splits)
+        known = read_partitioned(spark, splits_dir, SPLIT_SCHEMA, values=periods)
+        known = splits if known is None else known
+        rows = attach_splits(stored.where(F.col("date").isin(dates)).select(*BARS.fieldNames()),
+                             known.where(F.col("date").isin(dates)).select("date", "ticker", "split"))
         content = rows.select(*[c for c in rows.columns if c != "date"], "date")
-    else:
-        content = None
     overwrite_partitions(spark, content, export_dir, export_staging, partition_col="date",
                          fmt="csv", options=CSV_OPTIONS)
 
 
 def start_backtest_export(bars: DataFrame, actions: DataFrame, state_dir: str,
-                          export_dir: str, granularity: str = "month") -> StreamingQuery:
+                          export_dir: str, granularity: str = "month",
+                          checkpoint: str | None = None) -> StreamingQuery:
     """Start keeping the export current; processes what is available, then stops.
 
     ``granularity`` is the date period that partitions the stored bars (year, month or day).
+    ``checkpoint`` is ``<state_dir>/checkpoint`` unless named; a new one reads both streams from
+    the start again, over the state that is there.
     """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        export_batch(batch.sparkSession, batch, state_dir, export_dir, batch_id, granularity)
+    checkpoint = checkpoint or f"{state_dir}/checkpoint"
 
-    return (tagged_union(bars, actions).writeStream.foreachBatch(apply)
-            .option("checkpointLocation", f"{state_dir}/checkpoint")
-            .trigger(availableNow=True).start())
+    def apply(batch: DataFrame, batch_id: int, staging: str) -> None:
+        export_batch(batch.sparkSession, batch, state_dir, export_dir, batch_id, staging,
+                     f"{checkpoint}/splits", granularity)
 
+    return start_batches(tagged_union(bars, actions), checkpoint, apply)

@@ -5,8 +5,8 @@ rows that can have changed. A backward factor of row r reads rows r-4 .. r of th
 history, so a changed or inserted bar affects itself and the next four current rows of its
 ticker; only those rows are recomputed, from the stored rows within four rows of the touched
 bars (read period by period, see ``operators.merge.read_around``), and only the periods (months
-by default) holding them are rewritten in the factor table. Late and restated bars therefore update every dependent row,
-whatever the arrival order.
+by default) holding them are rewritten in the factor table. Late and restated bars therefore
+update every dependent row, whatever the arrival order.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from factorpanel.operators.merge import (
 )
 from factorpanel.sources.schemas import BARS
 from factorpanel.streaming.bar_ingest import bar_stream
+from factorpanel.streaming.batches import start_batches
 
 # Rows of history a factor reads behind the current row (the five-bar average reads four).
 LOOKBACK_ROWS = 4
@@ -88,13 +89,11 @@ def update_factors(spark: SparkSession, batch: DataFrame, bars_target: str, fact
 def start_backward_factors(stream: DataFrame, bars_target: str, factors_target: str,
                            checkpoint: str, granularity: str = "month") -> StreamingQuery:
     """Start maintaining the factor table from a bar stream (processes what is available)."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int, staging: str) -> None:
         update_factors(batch.sparkSession, batch.select(*BARS.fieldNames()), bars_target,
-                       factors_target, f"{checkpoint}/staging/{batch_id}", granularity)
+                       factors_target, staging, granularity)
 
-    return (stream.writeStream.foreachBatch(apply)
-            .option("checkpointLocation", f"{checkpoint}/progress")
-            .trigger(availableNow=True).start())
+    return start_batches(stream, checkpoint, apply)
 
 
 def factors_available(spark: SparkSession, source_dir: str, state_dir: str,

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from factorpanel.operators.merge import merge_current, read_current
 from factorpanel.sources.schemas import BARS
+from factorpanel.streaming.batches import start_batches
 
 
 def bar_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -30,15 +31,11 @@ def start_bar_ingest(stream: DataFrame, target: str, checkpoint: str,
     per trigger's worth of files, and then stops. ``granularity`` is the date period that
     partitions ``target`` (year, month or day); keep it fixed for the life of the table.
     """
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+    def merge_batch(batch: DataFrame, batch_id: int, staging: str) -> None:
         merge_current(batch.sparkSession, target, batch.select(*BARS.fieldNames()),
-                      staging=f"{checkpoint}/staging/{batch_id}", granularity=granularity)
+                      f"{staging}/bars", granularity=granularity)
 
-    writer = (stream.writeStream.foreachBatch(merge_batch)
-              .option("checkpointLocation", f"{checkpoint}/progress"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="10 seconds")
-    return writer.start()
+    return start_batches(stream, checkpoint, merge_batch, available_now)
 
 
 def ingest_available(spark: SparkSession, source_dir: str, target: str, checkpoint: str,

@@ -4,7 +4,7 @@ Statements and bars land as files in two folders; each run is one micro-batch of
 reads both (a batch may hold new files of either kind). Per run:
 
 1. new bars merge into the current-bar table (month partitions, newest version wins);
-2. new statement rows are stored under the run's id (repeats and restatements kept as rows);
+2. new statement rows are stored under the run's number (repeats and restatements kept as rows);
 3. the price context (closes 1 and 5 bars around) can change only within five rows of a changed
    bar, so the affected (ticker, date) keys are found with one window over the stored rows near
    the touched bars (read period by period, not whole histories);
@@ -42,6 +42,7 @@ from factorpanel.operators.merge import (
     read_partitioned,
 )
 from factorpanel.sources.schemas import BARS
+from factorpanel.streaming.batches import start_batches, store_arrivals
 
 # Rows around a bar that its price context reads (leads and lags of up to five rows).
 CONTEXT_ROWS = 5
@@ -62,21 +63,19 @@ def affected_keys(history: DataFrame, touched: DataFrame, reach: int = CONTEXT_R
 
 def refresh_run(spark: SparkSession, batch: DataFrame, fundamentals_schema: T.StructType,
                 shares: DataFrame, market_values: DataFrame, catalog: DataFrame,
-                state_dir: str, run_id: int, granularity: str = "month") -> None:
+                state_dir: str, run_id: int, staging: str, reports_dir: str,
+                granularity: str = "month") -> None:
     """Apply one run's arrivals to the stored state and the training table."""
-    staging = f"{state_dir}/staging/{run_id}"
     bars_target = f"{state_dir}/bars"
     bars = batch.where(F.col("_kind") == "bar").select(*BARS.fieldNames())
     reports = batch.where(F.col("_kind") == "report").select(*fundamentals_schema.fieldNames())
 
     merge_current(spark, bars_target, bars, f"{staging}/bars", granularity=granularity)
-    run_reports = f"{state_dir}/reports/run={run_id}"
-    if not is_complete(spark, run_reports):
-        # A report without a usable filing date can never match a bar, so it is not kept.
-        filed = reports.withColumn("_filed_on", parse_iso_date("filing_date"))
-        (filed.where(F.col("_filed_on").isNotNull())
-         .withColumn(REPORT_PERIOD, period_of("_filed_on", "year")).drop("_filed_on")
-         .write.mode("overwrite").partitionBy(REPORT_PERIOD).parquet(run_reports))
+    # A report without a usable filing date can never match a bar, so it is not kept.
+    filed = reports.withColumn("_filed_on", parse_iso_date("filing_date")).where(
+        F.col("_filed_on").isNotNull())
+    store_arrivals(filed.withColumn(REPORT_PERIOD, period_of("_filed_on", "year"))
+                   .drop("_filed_on"), run_id, reports_dir, REPORT_PERIOD)
 
     out_staging = f"{staging}/table"
     if is_complete(spark, out_staging):
@@ -86,14 +85,13 @@ def refresh_run(spark: SparkSession, batch: DataFrame, fundamentals_schema: T.St
     touched = current_bars(bars).select("ticker", "date")
     around = read_around(spark, bars_target, BARS, touched, 2 * CONTEXT_ROWS, 2 * CONTEXT_ROWS,
                          granularity)
-    new_reports = spark.read.schema(fundamentals_schema).parquet(run_reports)
-    new_keys = new_reports.select("ticker", parse_iso_date("filing_date").alias("date"))
+    new_keys = filed.select("ticker", F.col("_filed_on").alias("date"))
     keys = affected_keys(around, touched).unionByName(new_keys).distinct()
 
     years = distinct_values(keys.select(period_of("date", "year").alias("y")), "y")
-    stored = spark.read.schema(T.StructType(
-        fundamentals_schema.fields + [T.StructField(REPORT_PERIOD, T.StringType())])).parquet(
-        f"{state_dir}/reports").where(F.col(REPORT_PERIOD).isin(years))
+    stored = read_partitioned(spark, reports_dir, fundamentals_schema, REPORT_PERIOD, years)
+    if stored is None:
+        return  # no report was filed near these bars yet
     redo = (stored.select(*fundamentals_schema.fieldNames())
             .withColumn("_filed_on", parse_iso_date("filing_date"))
             .join(keys.withColumnRenamed("date", "_filed_on"), ["ticker", "_filed_on"],
@@ -116,21 +114,24 @@ def refresh_run(spark: SparkSession, batch: DataFrame, fundamentals_schema: T.St
 
 def start_training_refresh(reports: DataFrame, bars: DataFrame, fundamentals_schema: T.StructType,
                            shares: DataFrame, market_values: DataFrame, catalog: DataFrame,
-                           state_dir: str, granularity: str = "month") -> StreamingQuery:
+                           state_dir: str, granularity: str = "month",
+                           checkpoint: str | None = None) -> StreamingQuery:
     """Start refreshing from the two arrival streams; processes what is available, then stops.
 
     ``granularity`` is the date period that partitions the stored bars (year, month or day).
+    ``checkpoint`` is ``<state_dir>/checkpoint`` unless named; a new one reads both streams from
+    the start again, over the state that is there.
     """
     tagged = (reports.withColumn("_kind", F.lit("report"))
               .unionByName(bars.withColumn("_kind", F.lit("bar")), allowMissingColumns=True))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    checkpoint = checkpoint or f"{state_dir}/checkpoint"
+
+    def apply(batch: DataFrame, batch_id: int, staging: str) -> None:
         refresh_run(batch.sparkSession, batch, fundamentals_schema, shares, market_values,
-                    catalog, state_dir, batch_id, granularity)
+                    catalog, state_dir, batch_id, staging, f"{checkpoint}/reports", granularity)
 
-    return (tagged.writeStream.foreachBatch(apply)
-            .option("checkpointLocation", f"{state_dir}/checkpoint")
-            .trigger(availableNow=True).start())
+    return start_batches(tagged, checkpoint, apply)
 
 
 def read_training_table(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:

@@ -30,12 +30,14 @@ def test_repeated_catalog_codes_hide_no_other(spark):
 
 def test_split_before_its_bars_waits_for_them(spark):
     state, out = new_output_dir(spark, "state"), new_output_dir(spark, "export")
+    splits = f"{state}/splits"
     day = dt.date(2020, 3, 2)
     actions = spark.createDataFrame([(day, "split", "AB", 2.0)],
                                     "date date, action string, ticker string, value double")
     none, bars = (spark.createDataFrame(rows, BARS) for rows in ([], [bar("AB", day, 5.0)]))
-    export_batch(spark, tagged_union(none, actions), state, out, 0)
-    export_batch(spark, tagged_union(bars, actions.where("false")), state, out, 1)
+    export_batch(spark, tagged_union(none, actions), state, out, 0, f"{state}/0", splits)
+    export_batch(spark, tagged_union(bars, actions.where("false")), state, out, 1, f"{state}/1",
+                 splits)
     rows = spark.read.option("header", "true").csv(out).collect()
     assert [(r["ticker"], float(r["split"])) for r in rows] == [("AB", 2.0)]
 

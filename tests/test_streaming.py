@@ -6,18 +6,23 @@ Each result is compared with a brute-force recomputation over all rows seen so f
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from factorpanel.functions import factors as fx
+from factorpanel.operators import merge
 from factorpanel.operators.actions import attach_splits, split_events
 from factorpanel.operators.bars import current_bars
 from factorpanel.operators.merge import merge_current, read_around, read_current
 from factorpanel.plans.exports import SPLIT_BARS_SCHEMA, read_csv_by_date
+from factorpanel.plans.inputs import fundamentals, raw
+from factorpanel.plans.statements import build_training_table
 from factorpanel.sources.schemas import BARS, CORP_ACTIONS
-from factorpanel.streaming import backtest_export, backward_factors, bar_ingest
+from factorpanel.streaming import backtest_export, backward_factors, bar_ingest, training_refresh
 
 D = dt.date
 
@@ -44,6 +49,19 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, BARS)
 
 
+def stop_at(call: int):
+    """A stand-in for the swap of partitions that fails the given time it is called."""
+    swap, calls = merge.replace_partitions, []
+
+    def replace(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == call:
+            raise RuntimeError("stopped between staging and swap")
+        swap(*args, **kwargs)
+
+    return replace
+
+
 def rows_of(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
@@ -63,14 +81,17 @@ def test_merge_matches_brute_force_and_is_idempotent(spark):
                                                         BARS.fieldNames())
 
 
-def test_replayed_batch_reuses_its_staging(spark):
+def test_replayed_batch_reuses_its_staging(spark, monkeypatch):
     base = scratch()
     merge_current(spark, f"{base}/bars", frame(spark, DELIVERIES[0]), f"{base}/staging/0")
-    merge_current(spark, f"{base}/bars", frame(spark, DELIVERIES[1]), f"{base}/staging/1")
-    # Replaying batch 1 finds its complete staging copy and swaps the same months in again.
-    merge_current(spark, f"{base}/bars", frame(spark, DELIVERIES[1]), f"{base}/staging/1")
-    got = read_current(spark, f"{base}/bars", BARS)
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "replace_partitions", stop_at(1))
+        with pytest.raises(RuntimeError):
+            merge_current(spark, f"{base}/bars", frame(spark, DELIVERIES[1]), f"{base}/staging/1")
+    # The target may have lost the months that were being replaced; only the staging copy has them.
+    merge_current(spark, f"{base}/fresh", frame(spark, DELIVERIES[1]), f"{base}/staging/1")
     expected = current_bars(frame(spark, DELIVERIES[0] + DELIVERIES[1]))
+    got = read_current(spark, f"{base}/fresh", BARS)
     assert rows_of(got, BARS.fieldNames()) == rows_of(expected, BARS.fieldNames())
 
 
@@ -142,6 +163,108 @@ def test_streamed_export_matches_batch_export(spark, granularity):
     assert got.where(F.col("split") == 2.0).count() == 2
 
 
+SPLITS = [(D(2021, 1, 5), "split", "A", "a", 2.0, None, None),
+          (D(2021, 1, 5), "split", "A", "a", 2.0, None, None)]
+
+
+def _start(spark, job, base, checkpoint):
+    """Start one of the bar streams; returns the query and a function that reads its result."""
+    bars = bar_ingest.bar_stream(spark, f"{base}/source")
+    if job == "bars":
+        return (bar_ingest.start_bar_ingest(bars, f"{base}/bars", checkpoint),
+                lambda: read_current(spark, f"{base}/bars", BARS))
+    if job == "factors":
+        return (backward_factors.start_backward_factors(
+            bars, f"{base}/bars", f"{base}/factors", checkpoint),
+            lambda: read_current(spark, f"{base}/factors", backward_factors.FACTOR_SCHEMA))
+    return (backtest_export.start_backtest_export(
+        bars, backtest_export.action_stream(spark, f"{base}/actions"), f"{base}/state",
+        f"{base}/export", checkpoint=checkpoint),
+        lambda: read_csv_by_date(spark, f"{base}/export", SPLIT_BARS_SCHEMA))
+
+
+def _expected(spark, job, deliveries):
+    seen = current_bars(frame(spark, [r for d in deliveries for r in d]))
+    if job == "bars":
+        return seen
+    if job == "factors":
+        return seen.select("ticker", "date", "close", fx.change("close").alias("close_change"),
+                           fx.moving_average("close", 5).alias("close_ma5"))
+    return attach_splits(seen, split_events(spark.createDataFrame(SPLITS, CORP_ACTIONS)))
+
+
+@pytest.mark.parametrize("job, call", [("bars", 2), ("factors", 3), ("factors", 4),
+                                       ("export", 3), ("export", 4)])
+def test_stop_between_staging_and_swap_loses_nothing(spark, monkeypatch, job, call):
+    base = scratch()
+    _land(spark, f"{base}/source", DELIVERIES, BARS)
+    _land(spark, f"{base}/actions", [SPLITS], CORP_ACTIONS)
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "replace_partitions", stop_at(call))
+        with pytest.raises(StreamingQueryException):
+            _start(spark, job, base, f"{base}/checkpoint")[0].awaitTermination()
+    query, result = _start(spark, job, base, f"{base}/checkpoint")
+    query.awaitTermination()
+    expected = _expected(spark, job, DELIVERIES)
+    assert rows_of(result(), expected.columns) == rows_of(expected, expected.columns)
+    # Only the folders of the stopped and of the last batch are left.
+    assert len([f for f in os.listdir(f"{base}/checkpoint/staging") if f[0] != "."]) <= 2
+
+
+@pytest.mark.parametrize("job", ["bars", "factors", "export"])
+def test_new_checkpoint_over_existing_state(spark, job):
+    base = scratch()
+    _land(spark, f"{base}/source", DELIVERIES[:2], BARS)
+    _land(spark, f"{base}/actions", [SPLITS], CORP_ACTIONS)
+    _start(spark, job, base, f"{base}/first")[0].awaitTermination()
+    _land(spark, f"{base}/source", DELIVERIES[2:], BARS)
+    query, result = _start(spark, job, base, f"{base}/second")
+    query.awaitTermination()
+    expected = _expected(spark, job, DELIVERIES)
+    assert rows_of(result(), expected.columns) == rows_of(expected, expected.columns)
+
+
+def test_training_refresh_fills_later_closes_across_a_stop(spark, sf_small, monkeypatch):
+    base = scratch()
+    reports = fundamentals(spark, sf_small)
+    sides = [raw(spark, sf_small, n) for n in ("shares", "market_values", "field_catalog")]
+    bars = raw(spark, sf_small, "daily_bars")
+    filed = reports.select("ticker", F.expr("try_to_date(filing_date)").alias("date"))
+    chosen = [r["ticker"] for r in bars.join(filed, ["ticker", "date"], "left_semi")
+              .select("ticker").distinct().orderBy("ticker").limit(3).collect()]
+    reports, bars = (t.where(F.col("ticker").isin(chosen)) for t in (reports, bars))
+    middle = bars.agg(F.percentile_approx(F.unix_date("date"), 0.5)).first()[0]
+    reports.coalesce(1).write.parquet(f"{base}/reports")
+    # The later half of every history arrives after the reports were matched.
+    for late in (False, True):
+        bars.where((F.unix_date("date") > middle) == late).coalesce(1).write.mode(
+            "append").parquet(f"{base}/bars")
+
+    def run():
+        stream = (spark.readStream.schema(reports.schema).option("maxFilesPerTrigger", 1)
+                  .parquet(f"{base}/reports"))
+        training_refresh.start_training_refresh(
+            stream, bar_ingest.bar_stream(spark, f"{base}/bars"), reports.schema, *sides,
+            f"{base}/state").awaitTermination()
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "replace_partitions", stop_at(4))
+        with pytest.raises(StreamingQueryException):
+            run()
+    expected = build_training_table(reports, *sides, current_bars(bars))
+    columns = [c for c in expected.columns if c != "indicators"]
+
+    def lines(df):
+        return sorted(r[0] for r in df.select(F.to_json(F.struct(*columns))).collect())
+
+    def stored():
+        return training_refresh.read_training_table(spark, f"{base}/state", expected.schema)
+
+    early = lines(stored())
+    run()
+    assert lines(stored()) == lines(expected) != early
+
+
 def test_read_around_reads_near_periods_and_widens_over_gaps(spark):
     base = scratch()
     start = D(2019, 1, 1)
