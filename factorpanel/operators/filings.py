@@ -40,6 +40,18 @@ def price_context(bars: DataFrame, x: str = "close", leads: Sequence[int] = PRIC
     return bars.select(panel.ticker, panel.date, x, *shifts)
 
 
+def bars_of_filers(bars: DataFrame, reports: DataFrame) -> DataFrame:
+    """Bars of the tickers that filed a report; no other bar can match one.
+
+    Whole histories stay or go, so rows before and after a bar remain the same. Apply it to current
+    bars: where the filers are too many to broadcast, the join then shares the shuffle by ticker
+    that the price context needs anyway, and where they are few, Spark moves it below the
+    reduction to current bars by itself.
+    """
+    filers = reports.where(parse_iso_date("filing_date").isNotNull()).select("ticker").distinct()
+    return bars.join(filers, "ticker", "left_semi").select(bars.columns)
+
+
 def join_filing_prices(reports: DataFrame, bars: DataFrame,
                        report_columns: Sequence[str] | None = None,
                        panel: Panel = DEFAULT_PANEL) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from factorpanel.operators import fundamentals as fo
 from factorpanel.operators.filings import attach_labels as attach
-from factorpanel.operators.filings import join_filing_prices as match_filings
+from factorpanel.operators.filings import bars_of_filers, join_filing_prices as match_filings
 from factorpanel.operators.universe import distinct_pairs
 from factorpanel.plans.inputs import current, fundamentals, raw
 from factorpanel.session import new_output_dir
@@ -185,7 +185,8 @@ def build_training_table(fund: DataFrame, shares: DataFrame, market_values: Data
 
     ``bars`` are current bars (one row per ticker and date).
     """
-    return match_filings(build_scaled_reports(fund, shares, market_values, catalog), bars)
+    return match_filings(build_scaled_reports(fund, shares, market_values, catalog),
+                         bars_of_filers(bars, fund))
 
 
 def _inputs(spark: SparkSession, data_dir: str, fmt: str = "parquet"):
@@ -245,8 +246,8 @@ def join_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unscaled reports matched to the closes around their filing dates, saved as a table."""
-    table = match_filings(fundamentals(spark, data_dir).select(*fo.REPORT_COLUMNS),
-                          current(spark, data_dir))
+    reports = fundamentals(spark, data_dir).select(*fo.REPORT_COLUMNS)
+    table = match_filings(reports, bars_of_filers(current(spark, data_dir), reports))
     return _persist(spark, table, "filing_prices", out_dir)
 
 
@@ -274,8 +275,8 @@ def curated_feature_matrix(spark: SparkSession, data_dir: str,
     joined = fo.scale_columns(fo.join_periods(narrow, shares, mv), catalog, CURATED_INDICATORS)
     reports = joined.select("m_ticker", "ticker", "per_type", "per_end_date", "filing_date",
                             *CURATED_INDICATORS, "mkt_val")
-    return _persist(spark, match_filings(reports, current(spark, data_dir)),
-                    "curated_feature_matrix", out_dir)
+    table = match_filings(reports, bars_of_filers(current(spark, data_dir), narrow))
+    return _persist(spark, table, "curated_feature_matrix", out_dir)
 
 
 def select_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from factorpanel.plans import coverage as cv
 from factorpanel.plans import panel_factors as pf
 from factorpanel.plans import statements as st
+from factorpanel.plans.inputs import current
 
 
 def physical(df) -> str:
@@ -55,3 +56,9 @@ def test_time_series_then_cross_section_shuffles(spark, sf_small):
     plan = physical(pf.daily_factor_panel(spark, sf_small))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(exchanges) == 3
+
+
+def test_bars_without_reports_drop_before_the_price_window(spark, sf_small):
+    table = st.build_training_table(*st._inputs(spark, sf_small), current(spark, sf_small))
+    plan = physical(table)
+    assert plan.index("Window [") < plan.index("LeftSemi")
