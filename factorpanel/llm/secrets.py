@@ -68,24 +68,21 @@ def _findings(text: Column, kind: str) -> Column:
     return F.when(text.rlike(PATTERNS[kind]), found).otherwise(none)
 
 
-def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                 owner_column: str = "source", repository_column: str = "doc_id") -> DataFrame:
-    """One row per row of ``docs``: id, row key (``_id``, ``_fp``) and ``found``.
-
-    ``found`` is sorted by place and holds ``start``, ``end`` (characters, end exclusive),
-    ``kind``, ``hash`` (SHA-256 of the value), ``owners`` and ``repositories`` (distinct ones that
-    hold the value) and ``live`` (at most ``MAX_OWNERS`` owners). Strings of the kind ``blob`` are
-    reported only if live. A null text is empty, a null owner or repository counts as one of its
-    own, and repeated rows count once for each repository.
-    """
+def _scanned(docs: DataFrame, id_column: str, text_column: str, owner_column: str,
+             repository_column: str, *kept: Column) -> DataFrame:
+    """Row key, owner, repository and possible findings (``_found``) of every row, stored."""
     text = F.coalesce(F.col(text_column), F.lit(""))
-    scanned = stored(
+    return stored(
         docs.select(
-            F.col(id_column), *row_key(id_column, text_column),
+            *kept, *row_key(id_column, text_column),
             F.coalesce(F.col(owner_column).cast("string"), F.lit("")).alias("_owner"),
             F.coalesce(F.col(repository_column).cast("string"), F.lit("")).alias("_repository"),
             F.array_sort(F.concat(*[_findings(text, kind) for kind in PATTERNS])).alias("_found")),
         "secret-candidates")
+
+
+def _judged(scanned: DataFrame) -> DataFrame:
+    """``_id``, ``_fp`` and ``found`` of the rows that hold a finding."""
     each = scanned.where(F.size("_found") > 0).select(
         "_id", "_fp", "_owner", "_repository", F.explode("_found").alias("_one"))
     held = (each.groupBy(F.col("_one.hash").alias("hash"), "_owner", "_repository").agg(F.lit(1))
@@ -95,10 +92,25 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     live = F.col("owners") <= MAX_OWNERS
     judged = each.select("_id", "_fp", "_one.*").distinct().join(held, "hash").where(
         (F.col("kind") < len(ALWAYS)) | live)
-    found = judged.groupBy("_id", "_fp").agg(F.array_sort(F.collect_list(F.struct(
+    return judged.groupBy("_id", "_fp").agg(F.array_sort(F.collect_list(F.struct(
         "start", F.col("kind").alias("order"), "end", names[F.col("kind")].alias("kind"), "hash",
         "owners", "repositories", live.alias("live")))).alias("found"))
-    return scanned.select(id_column, "_id", "_fp").join(found, ["_id", "_fp"], "left").select(
+
+
+def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                 owner_column: str = "source", repository_column: str = "doc_id") -> DataFrame:
+    """One row per row of ``docs``: id, row key (``_id``, ``_fp``) and ``found``.
+
+    ``found`` is sorted by place and holds ``start``, ``end`` (characters, end exclusive),
+    ``kind``, ``hash`` (SHA-256 of the value), ``owners`` and ``repositories`` (distinct ones that
+    hold the value) and ``live`` (at most ``MAX_OWNERS`` owners). Strings of the kind ``blob`` are
+    reported only if live. A null text is empty, a null owner or repository counts as one of its
+    own, and repeated rows count once for each repository.
+    """
+    scanned = _scanned(docs, id_column, text_column, owner_column, repository_column,
+                       F.col(id_column))
+    return scanned.select(id_column, "_id", "_fp").join(
+        _judged(scanned), ["_id", "_fp"], "left").select(
         id_column, "_id", "_fp", F.coalesce("found", F.array()).alias("found"))
 
 
@@ -109,10 +121,13 @@ def listed(found: Column) -> Column:
 
 
 def redact(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-           owner_column: str = "source", mark: str = "[SECRET]") -> DataFrame:
-    """``docs`` with ``mark`` in the place of every finding; other texts stay as they are."""
-    found = find_secrets(docs, id_column, text_column, owner_column).where(
-        F.size("found") > 0).select("_id", "_fp", "found").dropDuplicates(["_id", "_fp"])
+           owner_column: str = "source", mark: str = "[SECRET]",
+           repository_column: str = "doc_id") -> DataFrame:
+    """``docs`` with ``mark`` in the place of every finding; other texts stay as they are.
+
+    Only a ``blob`` depends on who else holds it, so only texts with one are joined to the
+    judgement on the corpus. All others are redacted where they lie, without a shuffle.
+    """
     text = F.col("_row")[text_column]
 
     def step(state: Column, one: Column) -> Column:
@@ -122,10 +137,17 @@ def redact(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
         ).otherwise(F.struct(F.greatest(state["at"], one["end"]).alias("at"),
                              state["text"].alias("text")))
 
-    clean = F.aggregate(
-        "found", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
-        lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, 2 ** 31 - 1)))
-    rows = docs.select(*row_key(id_column, text_column), F.struct("*").alias("_row"))
-    return rows.join(found, ["_id", "_fp"], "left").select(*[
-        F.when(F.col("found").isNull(), text).otherwise(clean).alias(c) if c == text_column
-        else F.col("_row")[c].alias(c) for c in docs.columns])
+    def masked(rows: DataFrame, places: str) -> DataFrame:
+        clean = F.aggregate(
+            places, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
+            lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, 2 ** 31 - 1)))
+        return rows.select(*[
+            F.when(F.size(places) > 0, clean).otherwise(text).alias(c) if c == text_column
+            else F.col("_row")[c].alias(c) for c in docs.columns])
+
+    scanned = _scanned(docs, id_column, text_column, owner_column, repository_column,
+                       F.struct("*").alias("_row"))
+    depends = F.exists("_found", lambda one: one["kind"] >= len(ALWAYS))
+    found = _judged(scanned.drop("_row"))
+    return masked(scanned.where(~depends), "_found").unionByName(
+        masked(scanned.where(depends).join(found, ["_id", "_fp"], "left"), "found"))
