@@ -105,7 +105,7 @@ def _set_rows(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBa
 def similar(sets: list[np.ndarray], split: int, threshold: float) -> np.ndarray:
     """Which of the first ``split`` sets reach the Jaccard threshold with which of the others.
 
-    With ``split`` 0, all sets are compared with each other.
+    With ``split`` 0, all sets are compared with each other, and each one reaches itself.
     """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -125,7 +125,11 @@ def similar(sets: list[np.ndarray], split: int, threshold: float) -> np.ndarray:
         held[owner[a:b], column[a:b] - i * width] = 1
         common += held[left] @ held[right].T
     total = sizes[left][:, None] + sizes[right][None, :] - common
-    return common >= threshold * total
+    linked = common >= threshold * total
+    if not split:
+        # What only one set holds is not in ``common``, so a set would miss part of itself.
+        np.fill_diagonal(linked, True)
+    return linked
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:

@@ -54,6 +54,23 @@ def test_matches_all_pairs(documents, monkeypatch):
         assert sorted(r["doc_id"] for r in kept) == sorted(set(root))
 
 
+def test_copies_beside_half_similar_texts_and_texts_in_longer_ones(documents):
+    """Invented words: copies next to a text of similarity 0.7, and texts that a longer one holds."""
+    texts = []
+    for group in range(5):
+        base = [f"w{group}x{i}" for i in range(104)]
+        texts += [" ".join(base)] * 3 + [" ".join(base[:82] + [f"v{group}x{i}" for i in range(18)])]
+        base = [f"u{group}x{i}" for i in range(104)]
+        texts += [" ".join(base), " ".join(base[:86])]
+    root, links = all_pairs(texts)
+    assert links == [2, 2, 2, 0, 1, 1] * 5
+    got = {r["doc_id"]: r for r in nd.near_duplicates(documents(texts)).collect()}
+    assert [got[i]["n_links"] for i in range(len(texts))] == links
+    assert [got[i]["class_id"] for i in range(len(texts))] == root
+    kept = nd.keep_one_of_each(documents(texts)).collect()
+    assert sorted(r["doc_id"] for r in kept) == sorted(set(root))
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark, documents):
     text = "the same few words in every single row of this"
     docs = documents([(None, text), (None, text), (3, text), (3, text), (4, "alone"), (None, "x y")])
