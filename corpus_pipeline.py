@@ -36,7 +36,7 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a mark in the place of every credential."""
+    """Documents with a mark in the place of every credential that is not a copied example."""
     return secrets.redact(docs).withColumn(
         "n_chars", F.length("text").cast("long")).select(docs.columns)
 

@@ -123,10 +123,11 @@ def listed(found: Column) -> Column:
 def redact(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
            owner_column: str = "source", mark: str = "[SECRET]",
            repository_column: str = "doc_id") -> DataFrame:
-    """``docs`` with ``mark`` in the place of every finding; other texts stay as they are.
+    """``docs`` with ``mark`` in the place of every live finding; all else stays as it is.
 
-    Only a ``blob`` depends on who else holds it, so only texts with one are joined to the
-    judgement on the corpus. All others are redacted where they lie, without a shuffle.
+    Values of any kind that more than ``MAX_OWNERS`` owners hold are examples and stay. Only texts
+    with a possible finding are joined to the judgement on the corpus; all others stay where they
+    lie, without a shuffle.
     """
     text = F.col("_row")[text_column]
 
@@ -137,17 +138,15 @@ def redact(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
         ).otherwise(F.struct(F.greatest(state["at"], one["end"]).alias("at"),
                              state["text"].alias("text")))
 
-    def masked(rows: DataFrame, places: str) -> DataFrame:
-        clean = F.aggregate(
-            places, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
-            lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, 2 ** 31 - 1)))
-        return rows.select(*[
-            F.when(F.size(places) > 0, clean).otherwise(text).alias(c) if c == text_column
-            else F.col("_row")[c].alias(c) for c in docs.columns])
-
     scanned = _scanned(docs, id_column, text_column, owner_column, repository_column,
                        F.struct("*").alias("_row"))
-    depends = F.exists("_found", lambda one: one["kind"] >= len(ALWAYS))
-    found = _judged(scanned.drop("_row"))
-    return masked(scanned.where(~depends), "_found").unionByName(
-        masked(scanned.where(depends).join(found, ["_id", "_fp"], "left"), "found"))
+    live = _judged(scanned.drop("_row")).select(
+        "_id", "_fp", F.filter("found", lambda one: one["live"]).alias("_live")).where(
+        F.size("_live") > 0)
+    clean = F.aggregate(
+        "_live", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
+        lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, 2 ** 31 - 1)))
+    masked = scanned.where(F.size("_found") > 0).join(live, ["_id", "_fp"], "left").select(*[
+        F.when(F.col("_live").isNotNull(), clean).otherwise(text).alias(c) if c == text_column
+        else F.col("_row")[c].alias(c) for c in docs.columns])
+    return scanned.where(F.size("_found") == 0).select("_row.*").unionByName(masked)
