@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from factorpanel.llm.blocks import nearest_in_blocks, usable_vectors
 
 ROWS_PER_BLOCK, QUERIES_PER_BLOCK = 16_384, 16_384
-LARGEST = 2.0 ** 31
+LARGEST = 2.0 ** 62
 
 
 class BitSlicedIndex:
@@ -82,18 +82,27 @@ class BitSlicedIndex:
         return np.concatenate([sure, unpack(open_rows)[:k - len(sure)]])
 
 
+def exact_scores(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of the rows with a query; an ``OverflowError`` if one does not fit a long."""
+    most = np.abs(rows).max(initial=0) * np.abs(query).astype(float).sum()
+    if most < LARGEST:
+        return rows @ query
+    return (rows.astype(object) @ query.astype(object)).astype(np.int64)
+
+
 def top_rows(vectors: DataFrame, is_query: str, k: int = 10, scale: int = 1024,
              id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The k rows with the largest integer inner product for each query, other than itself.
 
     Components count as ``floor(scale * x)``. ``is_query`` is a SQL condition on ``id``. Returns
     ``query_id, rank, vec_id, score``. Rows with a null id, or a null or empty vector, or one with
-    null or non-finite components or any of 2**31 and more after scaling, take no part.
+    null or non-finite components, take no part. A component of 2**62 and more after scaling is an
+    error, and so is a score that does not fit a long.
     """
+    too_large = F.raise_error(F.lit("A scaled vector component is 2**62 or more")).cast("long")
     whole = usable_vectors(vectors, id_column, vector_column).withColumn(
-        "vector", F.transform("vector", lambda v: F.floor(v * scale).cast("double"))).where(
-        F.forall("vector", lambda v: F.abs(v) < LARGEST)).withColumn(
-        "vector", F.col("vector").cast("array<long>"))
+        "vector", F.transform("vector", lambda v: F.when(
+            F.abs(v * scale) < LARGEST, F.floor(v * scale)).otherwise(too_large)))
 
     def search(ids, rows, query_ids, queries):
         out = [(np.empty(0, np.int64),) * 3]
@@ -104,7 +113,8 @@ def top_rows(vectors: DataFrame, is_query: str, k: int = 10, scale: int = 1024,
                 for own in range(*np.searchsorted(ids, [query_id, query_id + 1])):
                     allowed[own // 64] &= ~(np.uint64(1) << np.uint64(own % 64))
                 best = index.top(query, k, allowed)
-                out.append((np.full(len(best), query_id), ids[best], rows[best] @ query))
+                out.append((np.full(len(best), query_id), ids[best],
+                            exact_scores(rows[best], query)))
         return tuple(map(np.concatenate, zip(*out)))
 
     return nearest_in_blocks(whole, is_query, search, k, "long", ROWS_PER_BLOCK,

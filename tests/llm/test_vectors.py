@@ -53,6 +53,17 @@ def test_bit_sliced_top_rows_are_exact(spark, rows, monkeypatch):
     assert got == expected(rows, 10, zero=True, scale=1024)
 
 
+def test_large_components_are_scored_exactly_or_raise(spark):
+    """Made-up vectors; after scaling by 1024 some components are beyond 2**31."""
+    rows = [(0, [2.2e6, 1.0], ""), (1, [2.1e6, -3.0], ""), (2, [0.5, 0.25], ""), (7, [-2.0, 5.0], "")]
+    got = collected(bit_sliced.top_rows(spark.createDataFrame(rows, SCHEMA), QUERIES))
+    assert got == expected(rows, 10, zero=True, scale=1024)
+    for size, error in ((2.0 ** 22, "OverflowError"), (2.0 ** 60, "2\\*\\*62 or more")):
+        rows = [(0, [size, size], ""), (1, [size, size], "")]
+        with pytest.raises(Exception, match=error):
+            bit_sliced.top_rows(spark.createDataFrame(rows, SCHEMA), QUERIES).collect()
+
+
 def test_hashed_neighbours_recall(spark, rows, monkeypatch):
     monkeypatch.setattr(hashed_neighbours, "ROWS_PER_BLOCK", 500)
     got = collected(hashed_neighbours.nearest(spark.createDataFrame(rows, SCHEMA), QUERIES))
