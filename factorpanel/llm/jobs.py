@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorpanel.llm import (bit_sliced, hashed_neighbours, licences, line_quality,
-                             near_duplicates, packing, pieces, repeats, secrets, toxicity)
+                             near_duplicates, packing, periodic_runs, personal_data, pieces,
+                             repeats, secrets, spelling, toxicity)
 
 THRESHOLD = 0.7
 END_OF_DOCUMENT = 2
@@ -62,6 +63,47 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         count(lambda x: x["live"]).alias("n_live"))
 
 
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind and where it stands."""
+    found = personal_data.find_personal_data(
+        _table(spark, folder, "documents").select("doc_id", "text"))
+    base = personal_data.KINDS[:4]
+
+    def of_kind(kind: str) -> Column:
+        here = F.filter("found", lambda x: x["kind"] == kind)
+        return F.size(here).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(of_kind, base),
+        F.sha2(secrets.listed(F.filter("found", lambda x: x["kind"].isin(*base))), 256)
+        .alias("base_sha256"), secrets.listed(F.col("found")).alias("spans"))
+
+
+def periodic_runs_of(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the most repetitive one and digests."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+
+    def higher(best: Column, run: Column) -> Column:
+        # The runs come by start and period, so the first of equal ones stays.
+        more = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(best.isNull() | more, run).otherwise(best)
+
+    best = F.aggregate("runs", F.lit(None).cast(periodic_runs.RUN_TYPE[6:-1]), higher)
+    lines = F.transform("runs", lambda run: F.concat(
+        F.concat_ws(",", run["start"].cast("string"), run["length"].cast("string"),
+                    run["period"].cast("string")), F.lit("\n")))
+    return (found.withColumn("_best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "_best.*",
+        F.floor(1000 * F.col("_best.length") / F.col("_best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Every frequent long word of the documents with the form it is a variant of."""
+    return spelling.group_variants(spelling.count_words(docs))
+
+
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence texts and notices in every document."""
     return licences.find_licences(_table(spark, folder, "documents").select("doc_id", "text"))
