@@ -19,7 +19,7 @@ def latest_known_reports(bars: DataFrame, fundamentals: DataFrame,
 
     A report is known from the later of its filing and last-changed dates, and never if either is
     not a real day. Among the known ones the latest period wins, then the latest change, then the
-    greatest company code. Bars and reports are stacked by ticker and walked by date with a
+    greatest company code. Reports without a ticker are known for none. Bars and reports are stacked by ticker and walked by date with a
     running maximum, so a bar is never paired with each earlier report. A bar without a known
     report keeps nulls.
     """
@@ -27,7 +27,8 @@ def latest_known_reports(bars: DataFrame, fundamentals: DataFrame,
     columns = ["m_ticker", "per_end_date", "filing_date", "last_changed_date", *fields]
     filed, changed = parse_iso_date("filing_date"), parse_iso_date("last_changed_date")
     known = (fundamentals
-             .where((F.col("per_type") == QUARTER) & filed.isNotNull() & changed.isNotNull())
+             .where((F.col("per_type") == QUARTER) & F.col("ticker").isNotNull()
+                    & filed.isNotNull() & changed.isNotNull())
              .select("ticker", F.greatest(filed, changed).alias("date"),
                      F.struct(*order, *[c for c in columns if c not in order]).alias("_report")))
     stacked = bars.select("ticker", "date", "close", F.lit(True).alias("_bar")).unionByName(

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from factorpanel.operators.actions import attach_splits, split_events
 from factorpanel.operators.bars import current_bars, flag_valid
-from factorpanel.operators.datasplit import ROW_SPLIT_KEY, assign_subsets
+from factorpanel.operators.datasplit import (ROW_SPLIT_KEY, assign_periods, assign_subsets,
+                                             with_label_end)
 from factorpanel.operators.universe import common_tickers, filter_tickers
 from factorpanel.plans.inputs import current, fundamentals, raw
 from factorpanel.plans.panel_factors import CURRENT_BARS_CTE
@@ -23,7 +24,7 @@ from factorpanel.plans.statements import TRAINING_TABLE_SQL, training_table
 from factorpanel.session import new_output_dir, work_dir
 from factorpanel.sources.readers import read_csv
 from factorpanel.sources.schemas import BARS, CORP_ACTIONS
-from factorpanel.sources.writers import write_csv, write_table
+from factorpanel.sources.writers import stored_copy, write_csv, write_table
 
 SPLIT_BARS_SCHEMA = T.StructType(BARS.fields + [T.StructField("split", T.DoubleType(), True)])
 
@@ -184,6 +185,22 @@ def split_by_ticker(spark: SparkSession, data_dir: str, seed: int = 42,
     return back.groupBy("ticker", "subset").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def split_by_time(spark: SparkSession, data_dir: str, horizon: int = 5,
+                  out_dir: str | None = None) -> DataFrame:
+    """Assign training rows to train, dev or test by date; write the sets of full rows.
+
+    Rows whose label reads bars of a later set are in none of the three. They go to a folder of
+    their own (``subset=purged``), so that every row is accounted for. Returns the key columns,
+    label end and set of every row, read from the written files.
+    """
+    out = out_dir or new_output_dir(spark, "split_by_time")
+    rows = with_label_end(training_table(spark, data_dir), current(spark, data_dir), horizon)
+    assigned = assign_periods(stored_copy(rows, "labelled_rows"))
+    write_table(assigned, out, partition_by=["subset"])
+    back = spark.read.schema(assigned.schema).parquet(out)
+    return back.select("m_ticker", "ticker", "per_type", "per_end_date", "last_changed_date",
+                       "date", "label_end", "subset")
+
 
 def _unit_hash_sql(seed: int, parts: Sequence[str]) -> str:
     key = " || ':' || ".join(f"coalesce(CAST({p} AS VARCHAR), '\\N')" for p in parts)
@@ -206,6 +223,22 @@ ROW_SUBSETS_SQL = (f"SELECT {', '.join(ROW_SPLIT_KEY)}, "
 TICKER_SUBSETS_SQL = (f"SELECT ticker, {_subset_sql(_unit_hash_sql(42, ['ticker']))} AS subset, "
                       f"count(*) AS row_count FROM {_training_rows_sql()} GROUP BY ticker")
 
+# The set of each training row by date, rows with a label that reaches into a later set purged.
+PURGED_PERIODS_SQL = f"""
+WITH c AS (SELECT DISTINCT ticker, date FROM daily_bars)
+, e AS (SELECT ticker, date, coalesce(lead(date, 5) OVER (PARTITION BY ticker ORDER BY date),
+                                      max(date) OVER (PARTITION BY ticker)) AS label_end FROM c)
+, r AS (SELECT t.*, label_end FROM {_training_rows_sql()} LEFT JOIN e USING (ticker, date))
+, d AS (SELECT date, coalesce(sum(count(*)) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING
+                                                  AND 1 PRECEDING), 0) / sum(count(*)) OVER () AS u
+        FROM r GROUP BY date)
+SELECT m_ticker, ticker, per_type, per_end_date, last_changed_date, date, label_end, CASE
+  WHEN u < 0.8 AND label_end >= (SELECT min(date) FROM d WHERE u >= 0.8) THEN 'purged'
+  WHEN u < 0.9 AND label_end >= (SELECT min(date) FROM d WHERE u >= 0.9) THEN 'purged'
+  ELSE {_subset_sql("u")} END AS subset
+FROM r JOIN d USING (date)
+"""
+
 # Rows kept per source and ticker for the first four tickers both tables cover, in SQL.
 SAMPLE_ROW_COUNTS_SQL = """
 WITH t AS (

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from factorpanel.session import new_output_dir
 from factorpanel.sources.readers import CSV_OPTIONS
 
 
@@ -44,3 +45,12 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (),
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
     return path
+
+
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared work folder and read from there.
+
+    Steps that use it several times then share one computation, and a lost executor costs none.
+    """
+    path = write_table(df, new_output_dir(df.sparkSession, name))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
