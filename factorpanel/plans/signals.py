@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorpanel.functions import factors as fx
-from factorpanel.operators import cross_section, exponential, reports
+from factorpanel.operators import cross_section, drift, exponential, reports
 from factorpanel.plans.inputs import current, fundamentals, raw
 from factorpanel.plans.panel_factors import CURRENT_BARS_CTE
 from factorpanel.plans.research import POINT_IN_TIME_SQL
+from factorpanel.session import new_output_dir
+from factorpanel.sources.writers import write_table
 
 NEUTRAL_MOMENTUM_SQL = f"""
 WITH p AS (
@@ -83,3 +85,17 @@ def rank_all_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def exponential_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fading averages of the close and the volatility of each ticker, over its whole history."""
     return exponential.exponential_factors(current(spark, data_dir))
+
+
+PRICE_COLUMNS = ("open", "high", "low", "close", "volume", "closeadj", "closeunadj")
+
+
+def delivery_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far each month's price deliveries lie from the month before, column by column.
+
+    The summaries of all months are stored (in ``out_dir`` if given) and compared from there. Those
+    of a new month can be added to them later, without the old rows.
+    """
+    summaries = drift.summarise_deliveries(raw(spark, data_dir, "daily_bars"), PRICE_COLUMNS)
+    path = write_table(summaries, out_dir or new_output_dir(spark, "delivery_summaries"))
+    return drift.compare_deliveries(spark.read.schema(summaries.schema).parquet(path))

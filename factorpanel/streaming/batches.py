@@ -21,28 +21,30 @@ BATCH_COLUMN = "batch"
 class BatchFolders:
     """One staging folder per micro-batch, removed once the batch is committed.
 
-    A stream starts a batch only after the one before it is committed. Only folders that this
+    With ``keep``, the folders of so many batches before the current one stay. A stream starts a batch only after the one before it is committed. Only folders that this
     object has seen come into being are removed; the folder of a batch that an earlier run left
     unfinished is reused and stays.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, keep: int = 0):
         self.root = root
+        self.keep = keep
         self.made: dict[int, str] = {}
 
     def open(self, spark: SparkSession, batch_id: int) -> str:
         """The folder of a batch; earlier batches' folders go."""
-        for earlier in [b for b in self.made if b < batch_id]:
-            path, files = _hadoop_path(spark, self.made.pop(earlier))
+        for earlier in [b for b in self.made if b < batch_id - self.keep]:
+            path, files = hadoop_path(spark, self.made.pop(earlier))
             files.delete(path, True)
         folder = f"{self.root}/{batch_id}"
-        path, files = _hadoop_path(spark, folder)
+        path, files = hadoop_path(spark, folder)
         if not files.exists(path):
             self.made[batch_id] = folder
         return folder
 
 
-def _hadoop_path(spark: SparkSession, name: str):
+def hadoop_path(spark: SparkSession, name: str):
+    """A path and the file system that holds it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(name)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
 
