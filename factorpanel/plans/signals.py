@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorpanel.functions import factors as fx
-from factorpanel.operators import cross_section, drift, exponential, reports
+from factorpanel.operators import comovement, cross_section, drift, exponential, reports
 from factorpanel.plans.inputs import current, fundamentals, raw
 from factorpanel.plans.panel_factors import CURRENT_BARS_CTE
 from factorpanel.plans.research import POINT_IN_TIME_SQL
 from factorpanel.session import new_output_dir
-from factorpanel.sources.writers import write_table
+from factorpanel.sources.writers import stored_copy, write_table
 
 NEUTRAL_MOMENTUM_SQL = f"""
 WITH p AS (
@@ -99,3 +99,12 @@ def delivery_drift(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     summaries = drift.summarise_deliveries(raw(spark, data_dir, "daily_bars"), PRICE_COLUMNS)
     path = write_table(summaries, out_dir or new_output_dir(spark, "delivery_summaries"))
     return drift.compare_deliveries(spark.read.schema(summaries.schema).parquet(path))
+
+
+def similar_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five tickers whose daily returns move most like each ticker's own."""
+    closes = current(spark, data_dir).select(
+        "ticker", "date", "close", fx.lag_value("close", 1).alias("_old"))
+    returns = closes.where((F.col("close") > 0) & (F.col("_old") > 0)).select(
+        "ticker", "date", F.ln(F.col("close") / F.col("_old")).alias("value"))
+    return comovement.nearest_peers(stored_copy(returns, "returns"))
