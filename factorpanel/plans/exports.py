@@ -21,7 +21,7 @@ from factorpanel.operators.universe import common_tickers, filter_tickers
 from factorpanel.plans.inputs import current, fundamentals, raw
 from factorpanel.plans.panel_factors import CURRENT_BARS_CTE
 from factorpanel.plans.statements import TRAINING_TABLE_SQL, training_table
-from factorpanel.session import new_output_dir, work_dir
+from factorpanel.session import new_output_dir
 from factorpanel.sources.readers import read_csv
 from factorpanel.sources.schemas import BARS, CORP_ACTIONS
 from factorpanel.sources.writers import stored_copy, write_csv, write_table
@@ -90,14 +90,11 @@ def backtest_export(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Current bars with each day's split ratio, written as CSV folders by date.
 
     The bars keep their prices unadjusted; a bar with no split gets ratio 1.0 and two splits on
-    one day give two rows. The rows are computed once into a reliable checkpoint, written from
-    there, and returned from there, so neither the write nor the caller recomputes them.
+    one day give two rows. The returned rows are those written, computed again from the inputs if
+    they are used: that is cheaper than a second copy, or than reading thousands of small files.
     """
-    out = out_dir or new_output_dir(spark, "backtest_export")
-    work_dir(spark)
-    bars = attach_splits(current(spark, data_dir),
-                         split_events(raw(spark, data_dir, "corp_actions"))).checkpoint()
-    write_csv(bars, out, partition_by=["date"])
+    bars = bars_with_splits(spark, data_dir)
+    write_csv(bars, out_dir or new_output_dir(spark, "backtest_export"), partition_by=["date"])
     return bars
 
 
@@ -153,7 +150,7 @@ def sample_universe(spark: SparkSession, data_dir: str, tickers: Sequence[str] |
     parts = []
     for name, df in (("fundamentals", fund), ("daily_bars", bars)):
         write_csv(filter_tickers(df, chosen), f"{out}/{name}")
-        back = read_csv(spark, f"{out}/{name}", df.schema)
+        back = read_csv(spark, f"{out}/{name}", df.schema, multiLine="true")
         parts.append(back.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("source"), "ticker", "rows"))
     return parts[0].unionByName(parts[1])
