@@ -17,10 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorpanel.llm.text import Slice, slices
+from factorpanel.llm.text import Slice, slices, spaced_words
 
 SHORTEST = 6  # words in a run, at least
 REPETITIONS = 4  # periods in a run, at least
@@ -68,17 +69,8 @@ def runs_of(codes: np.ndarray, shortest: int = SHORTEST,
 def _collapsed(part: Slice, shortest: int, repetitions: int) -> pa.Array:
     """Runs and shortened text of every text of a slice."""
     texts = len(part.starts)
-    inside = ~SPACE[part.data]
-    begins = inside & np.append(True, ~inside[:-1])[:len(inside)]
-    edges = part.starts[part.starts < len(part.data)]
-    begins[edges] = inside[edges]
-    row = np.searchsorted(part.ends, np.flatnonzero(begins), "right")
-    # The words without the space between them, each numbered by its spelling.
-    letters = part.data[inside]
-    offsets = np.append(np.flatnonzero(begins[inside]), len(letters))
-    words = pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(row), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
-    codes = words.dictionary_encode().indices.to_numpy().astype(np.int64)
+    words, row = spaced_words(part, SPACE)
+    codes = words.indices.to_numpy().astype(np.int64)
     # A number of its own between neighbouring texts keeps runs from crossing them.
     apart = np.arange(len(row)) + row
     sequence = -1 - np.arange(len(row) + texts)
@@ -94,7 +86,8 @@ def _collapsed(part: Slice, shortest: int, repetitions: int) -> pa.Array:
     final = np.zeros(len(row), bool)  # the last kept word of a text has no space after it
     at = np.flatnonzero(kept)
     final[at[np.append(row[at[1:]] != row[at[:-1]], True)[:len(at)]]] = True
-    width = np.diff(offsets)
+    letters = part.data[~SPACE[part.data]]
+    width = pc.binary_length(words.dictionary).to_numpy()[codes]
     taken = np.where(kept, width + ~final, 0)
     out = np.full(taken.sum(), 32, np.uint8)
     letter = np.ones(len(out), bool)

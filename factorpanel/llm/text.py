@@ -151,6 +151,24 @@ def words(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, rows, starts
 
 
+def spaced_words(part: Slice, space: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words between the bytes that ``space`` marks, and the row each stands in, in text order.
+
+    Words come as a dictionary of distinct ones (bytes as written) with a number for each place.
+    """
+    inside = ~space[part.data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    edges = part.starts[part.starts < len(part.data)]
+    begins[edges] = inside[edges]
+    rows = np.searchsorted(part.ends, np.flatnonzero(begins), "right")
+    letters = part.data[inside]
+    offsets = np.append(np.flatnonzero(begins[inside]), len(letters))
+    words = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    return words.dictionary_encode(), rows
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str,
                     label_column: str, most: int) -> DataFrame:
     """Text and label of at most ``most`` documents, chosen by a hash of their ids.

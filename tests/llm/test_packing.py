@@ -42,3 +42,10 @@ def test_clashing_columns_and_empty_table(spark, tokenizer_json):
     (row,) = [r for r in pack(docs, tokenizer_json, 2).collect() if r["length"] == 1]
     assert (row["doc_id"], row["k"], row["start"]) == (None, "k", 2)
     assert pack(docs.where("false"), tokenizer_json, 2).collect() == []
+
+
+def test_a_tokenizer_that_keeps_spaces_is_refused(spark, documents):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
+        spaced = file.read()
+    with pytest.raises(Exception, match="white space around a word"):
+        pack(documents(["a b"]), spaced, 2).collect()
