@@ -15,6 +15,7 @@ from factorpanel.llm.jobs import END_OF_DOCUMENT, tokenizer_file
 from factorpanel.llm.text import stored
 
 LEAST_QUALITY = 0.5
+REPEATED_BYTES = 250  # a passage of about 40 words
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,8 +31,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages that stand in other places too."""
-    kept = repeats.remove_repeats(docs, as_text=True).withColumn("text", F.col("kept"))
+    """Documents without the passages of ``REPEATED_BYTES`` or more that stand elsewhere too."""
+    kept = repeats.remove_repeats(docs, min_bytes=REPEATED_BYTES, as_text=True).withColumn(
+        "text", F.col("kept"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
