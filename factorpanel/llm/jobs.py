@@ -133,7 +133,8 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     kept = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select(
         "doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed",
-        "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
