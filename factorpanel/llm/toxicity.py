@@ -1,6 +1,7 @@
-"""Score toxicity by comparing two Kneser-Ney language models, one per class.
+"""Score toxicity by the words that are likelier in toxic texts than in ordinary ones.
 
-The models spell words: the chance of a word is that of its first letter, of its next one given
+Two Kneser-Ney models, one per class, give each word its likelihoods; the words before it play no
+part. The models spell words: the chance of a word is that of its first letter, of its next one given
 the first, and so on up to ``PREFIX`` bytes, then of the whole word. So a rare form of a known
 stem still counts. As Kneser-Ney smoothing asks, the models count the distinct contexts of a word
 (here the word before it) rather than its occurrences, so a text that was copied a thousand times
@@ -27,8 +28,8 @@ from factorpanel.llm.text import (LOWER, WORD_BYTE, WORD_HASH, Slice, fit_curve,
                                   logistic, mixed, slices, stored, words)
 
 TRAINING_DOCUMENTS = 12_000
-PREFIX = 8
-CONTEXTS = 8  # a stem needs so many distinct contexts to be part of the models
+PREFIX = 12
+CONTEXTS = 4  # a stem needs so many distinct contexts to be part of the models
 DISCOUNT = 0.75
 MARGIN = 2.0
 _NEXT = np.uint64(31)
