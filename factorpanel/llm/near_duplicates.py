@@ -3,9 +3,12 @@
 1. Texts with equal word sequences are copies of one another; one of each is compared.
 2. MinHash values are cut into bands. The numbers of bands and of rows in one follow from the
    threshold and the wanted recall. Texts that share a band are candidates.
-3. Candidates that hang together are gathered once, whatever the number of bands they share, and
-   all of them are compared on their full n-gram sets. Large groups are compared block by block,
-   so a task holds two blocks at most. Only link counts and one link per text leave a block.
+3. Candidates are compared on their full n-gram sets. Small groups that hang together are gathered
+   once, whatever the number of bands they share, and so are large ones in which most texts share
+   bands, like versions of one page. In other large groups, such as pages with the same template,
+   few texts share a band with each other; there each band is compared by itself, and a pair counts
+   in the first band that it shares. Either way texts are compared block by block, so a task
+   holds two blocks at most. Only link counts and one link per text leave a block.
 4. Verified links give the classes.
 """
 
@@ -16,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorpanel.llm.components import components
@@ -28,6 +31,7 @@ RECALL = 0.9999
 MAX_HASHES = 200
 BLOCK = 256
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_PLACES = "array<struct<group: long, band: int, block: long, blocks: long>>"
 
 
 def choose_bands(threshold: float, recall: float) -> tuple[int, int]:
@@ -98,14 +102,14 @@ def _set_rows(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBa
             edges = np.append(0, np.cumsum([len(x) for x in sets])).astype(np.int32)
             rows = batch.slice(part.first, part.last - part.first)
             yield pa.record_batch({
-                **{c: rows.column(c) for c in ("group", "node", "copies", "block", "blocks")},
+                **{c: rows.column(c) for c in ("node", "copies", "places", "bands")},
                 "grams": pa.ListArray.from_arrays(edges, np.concatenate(sets).view(np.int64))})
 
 
 def similar(sets: list[np.ndarray], split: int, threshold: float) -> np.ndarray:
     """Which of the first ``split`` sets reach the Jaccard threshold with which of the others.
 
-    With ``split`` 0, all sets are compared with each other, and each one reaches itself.
+    With ``split`` 0, all sets are compared with each other, but none with itself.
     """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -127,8 +131,7 @@ def similar(sets: list[np.ndarray], split: int, threshold: float) -> np.ndarray:
     total = sizes[left][:, None] + sizes[right][None, :] - common
     linked = common >= threshold * total
     if not split:
-        # What only one set holds is not in ``common``, so a set would miss part of itself.
-        np.fill_diagonal(linked, True)
+        np.fill_diagonal(linked, False)
     return linked
 
 
@@ -143,6 +146,14 @@ def _roots(linked: np.ndarray) -> np.ndarray:
         root = least
 
 
+def _met_before(left: np.ndarray, right: np.ndarray, band: int) -> np.ndarray:
+    """Which texts of ``left`` share a band before number ``band`` with which of ``right``."""
+    met = np.zeros((len(left), len(right)), bool)
+    for i in range(band):
+        met |= left[:, i, None] == right[None, :, i]
+    return met
+
+
 def _compared(table: pa.Table, threshold: float) -> pa.RecordBatch:
     """Link counts of a pair of blocks, and one link from each text to its connected part."""
     second = table.column("second").to_numpy()
@@ -154,13 +165,18 @@ def _compared(table: pa.Table, threshold: float) -> pa.RecordBatch:
     sets = [values[edges[i]:edges[i + 1]] for i in order]
     split = int((~second).sum()) if second.any() else 0
     linked = similar(sets, split, threshold)
+    band = table.column("band")[0].as_py()
+    if band > 0:
+        bands = table.column("bands").combine_chunks().flatten().to_numpy()
+        bands = bands.reshape(len(sets), -1)[order]
+        linked &= ~_met_before(bands[:split or len(sets)], bands[split:], band)
     if split:
         links = np.concatenate([linked @ copies[split:], copies[:split] @ linked])
         whole = np.zeros((len(sets), len(sets)), bool)
         whole[:split, split:] = linked
         linked = whole | whole.T
     else:
-        links = linked @ copies - 1
+        links = linked @ copies
     return pa.record_batch({"node": nodes, "links": links.astype(np.int64),
                             "root": nodes[_roots(linked)]})
 
@@ -174,7 +190,7 @@ def _comparison_rows(batches: Iterator[pa.RecordBatch],
             continue
         table = pa.Table.from_batches([batch])
         table = table if waiting is None else pa.concat_tables([waiting, table])
-        keys = [table.column(c).to_numpy() for c in ("group", "a", "b")]
+        keys = [table.column(c).to_numpy() for c in ("group", "band", "a", "b")]
         change = np.any([k[1:] != k[:-1] for k in keys], axis=0)
         start = 0
         for cut in np.flatnonzero(change) + 1:
@@ -185,6 +201,40 @@ def _comparison_rows(batches: Iterator[pa.RecordBatch],
         yield _compared(waiting, threshold)
 
 
+def _places(texts: DataFrame) -> DataFrame:
+    """Where each text that shares a band is compared: ``node, places``.
+
+    A place is a group that is compared by itself, and the text's block of it. ``band`` is -1 where
+    the group is everything that hangs together by bands.
+    """
+    banded = texts.select("node", F.posexplode("bands").alias("band", "value"))
+    shared = stored(banded.groupBy("band", "value").agg(
+        F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1"), "shared-bands")
+    found = stored(banded.join(shared, ["band", "value"]).select(
+        "node", "band", "a", "n"), "band-members")
+    groups = stored(components(found.select("a", F.col("node").alias("b"))), "groups")
+    # The comparisons that a group takes as a whole, and band by band.
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size")).join(
+        shared.join(groups, F.col("a") == F.col("node")).groupBy("component").agg(
+            F.sum(F.col("n").cast("double") * F.col("n")).alias("banded")), "component").select(
+        "component", "size", ((F.col("size") > BLOCK)
+                              & (F.col("banded") < F.col("size").cast("double") * F.col("size")))
+        .alias("apart"))
+    groups = groups.join(sizes, "component")
+
+    def place(group: str, band: Column, size: str) -> Column:
+        blocks = F.ceil(F.col(size) / BLOCK)
+        return F.struct(F.col(group).alias("group"), band.cast("int").alias("band"),
+                        F.pmod(F.xxhash64("node"), blocks).alias("block"), blocks.alias("blocks"))
+
+    whole = groups.where("not apart").select(
+        "node", place("component", F.lit(-1), "size").alias("place"))
+    # Within a band, the first text names its group.
+    by_band = found.join(groups.where("apart").select("node"), "node").select(
+        "node", place("a", F.col("band"), "n").alias("place"))
+    return whole.unionByName(by_band).groupBy("node").agg(F.collect_list("place").alias("places"))
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            words_per_gram: int = WORDS, threshold: float = THRESHOLD,
                            recall: float = RECALL) -> DataFrame:
@@ -206,34 +256,29 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
             F.min("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
-    banded = distinct.select("node", F.posexplode("bands").alias("band", "value"))
-    shared = banded.groupBy("band", "value").agg(
-        F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    groups = components(
-        banded.join(shared, ["band", "value"]).select("a", F.col("node").alias("b")))
-    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    members = groups.join(sizes, "component").select(
-        F.col("component").alias("group"), "node", F.ceil(F.col("size") / BLOCK).alias("blocks"))
-    members = members.join(distinct.select("node", "copies", "key"), "node").select(
-        "key.*", "group", "node", "copies", "blocks",
-        F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+    by_band = F.col("places")[0]["band"] >= 0
+    sets = _places(distinct).join(distinct, "node").select(
+        "key.*", "node", "copies", "places", F.when(by_band, F.col("bands")).alias("bands"))
     texts = docs.select(*row_key(id_column, text_column), F.col(text_column).alias("text"))
-    sets = texts.join(members, ["_id", "_fp"]).mapInArrow(
+    sets = texts.join(sets, ["_id", "_fp"]).mapInArrow(
         lambda batches: _set_rows(batches, words_per_gram),
-        "group long, node long, copies long, block long, blocks long, grams array<long>")
+        f"node long, copies long, places {_PLACES}, bands array<long>, grams array<long>")
     # Block i meets every block j >= i.
-    pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "group", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"),
-        (F.col("block") > F.col("other")).alias("second"), "node", "copies", "grams")
+    pairs = sets.withColumn("place", F.explode("places")).select("*", "place.*").withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "group", "band", F.least("block", "other").alias("a"),
+        F.greatest("block", "other").alias("b"), (F.col("block") > F.col("other")).alias("second"),
+        "node", "copies", "bands", "grams")
     compared = stored(
-        pairs.repartition("group", "a", "b").sortWithinPartitions("group", "a", "b")
+        pairs.repartition("group", "band", "a", "b")
+        .sortWithinPartitions("group", "band", "a", "b")
         .mapInArrow(lambda batches: _comparison_rows(batches, threshold),
                     "node long, links long, root long"), "compared")
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     classes = components(compared.select(F.col("node").alias("a"), F.col("root").alias("b")))
     keyed = (distinct.select("node", "first", "second", "copies", "key")
              .join(links, "node", "left").join(classes, "node", "left")
-             .withColumn("links", F.coalesce("links", F.col("copies") - 1))
+             .withColumn("links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
              .withColumn("component", F.coalesce("component", "node"))
              .where("links > 0"))
     keepers = keyed.groupBy("component").agg(F.min("key").alias("keeper"))

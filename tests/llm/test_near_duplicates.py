@@ -94,3 +94,32 @@ def test_components_of_chains_and_stars(spark):
     assert len({names[i] for i in range(51)}) == 1
     assert len({names[i] for i in range(100, 130)}) == 1
     assert names[0] != names[100] and len(names) == 81
+
+
+def test_pages_with_one_template_are_compared_within_bands(documents, monkeypatch):
+    """Invented pages share 60 of 100 words, so chains of bands tie unlike pages together."""
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    frame = [word() for _ in range(60)]
+    texts = [" ".join(frame + [word() for _ in range(40)]) for _ in range(400)]
+    for page in range(0, 40, 2):
+        texts[page + 1] = texts[page] + " " + word()
+    monkeypatch.setattr(nd, "BLOCK", 16)
+    root, links = all_pairs(texts)
+    assert sum(links) == 40
+    got = {r["doc_id"]: r for r in nd.near_duplicates(documents(texts)).collect()}
+    assert [got[i]["n_links"] for i in range(len(texts))] == links
+    assert [got[i]["class_id"] for i in range(len(texts))] == root
+
+
+def test_only_texts_that_share_a_band_meet_in_large_loose_groups(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 8)
+    chain = [(i, [i // 2, 1000 + (i + 1) // 2]) for i in range(100)]
+    versions = [(200 + i, [5000, 6000]) for i in range(20)]
+    places = {r["node"]: r["places"] for r in nd._places(
+        spark.createDataFrame(chain + versions, "node long, bands array<long>")).collect()}
+    meeting = {}
+    for node, own in places.items():
+        for place in own:
+            meeting.setdefault((place["group"], place["band"]), set()).add(node)
+    assert sorted(len(m) for m in meeting.values()) == [2] * 99 + [20]
