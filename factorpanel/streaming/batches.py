@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch"
+ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 class BatchFolders:
     """One staging folder per micro-batch, removed once the batch is committed.
 
-    With ``keep``, the folders of so many batches before the current one stay. A stream starts a batch only after the one before it is committed. Only folders that this
-    object has seen come into being are removed; the folder of a batch that an earlier run left
-    unfinished is reused and stays.
+    With ``keep``, the folders of so many batches before the current one stay. A stream starts a
+    batch only after the one before it is committed. Only folders that this object has seen come
+    into being are removed; the folder of a batch that an earlier run left unfinished is reused and
+    stays.
     """
 
     def __init__(self, root: str, keep: int = 0):
@@ -56,16 +58,24 @@ def start_batches(stream: DataFrame, checkpoint: str,
 
     The batch is kept in memory or on disk while ``apply`` runs, so its files are read once
     however many steps use it; a lost executor's part is read again.
+
+    Spark turns adaptive execution off in the session of a stream. Inside ``apply`` it is as in the
+    session that starts the query, so small batches don't run and write hundreds of tiny parts.
     """
     folders = BatchFolders(f"{checkpoint}/staging")
+    adaptive = stream.sparkSession.conf.get(ADAPTIVE)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        staging = folders.open(batch.sparkSession, batch_id)
+        session = batch.sparkSession
+        staging = folders.open(session, batch_id)
+        of_stream = session.conf.get(ADAPTIVE)
+        session.conf.set(ADAPTIVE, adaptive)
         rows = batch.persist()
         try:
             apply(rows, batch_id, staging)
         finally:
             rows.unpersist()
+            session.conf.set(ADAPTIVE, of_stream)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

@@ -119,3 +119,15 @@ def test_summaries_of_parts_are_merged_and_compared(spark):
     assert got[month.month, "a"] == (1000, 0, pytest.approx(0.5, abs=0.01))
     assert got[2, "b"] == (1000, 0, None)
     assert got[3, "a"] == (1, 1, None) and got[3, "b"] == (1, 0, pytest.approx(1.0))
+
+
+def test_small_batches_write_few_files(spark, tmp_path):
+    source, checkpoint = str(tmp_path / "bars"), tmp_path / "checkpoint"
+    land(spark, source, [(t, d) for t in "ABCDEFGH" for d in (0, 20)])
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        assert silences_available(spark, source, str(checkpoint)).count() == 8
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert len(list((checkpoint / "stretches" / "0").glob("*.parquet"))) == 1
