@@ -3,13 +3,13 @@
 A passage is compared with licence templates by the Dice coefficient of their sets of word pairs:
 twice the shared pairs over the pairs of both. A coefficient of t is out of reach unless the sizes
 differ by less than a factor of (2 - t) / t, so most templates are ruled out by the size alone.
-Passages are the whole text, its paragraphs (parted by blank lines) and its lines. Only built-in
-expressions are used and nothing is shuffled.
+Passages are the whole text, its paragraphs and its lines. Blank lines part paragraphs, and so do
+lines with comment marks alone, as in the header of a source file. Only built-in expressions are used
+and nothing is shuffled.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,8 +57,8 @@ def find_licences(docs: DataFrame, text_column: str = "text",
     """``docs`` with ``licences``: ``licence``, ``dice`` and ``passage`` of each match, best first.
 
     A passage matches at most one template, the most similar, and of equals the one whose
-    identifier comes first. A null, empty or one-word text has no matches. Passages that repeat in a text count once. An input
-    column named ``licences`` is replaced.
+    identifier comes first. A null, empty or one-word text has no matches. Passages that repeat in a
+    text count once. An input column named ``licences`` is replaced.
     """
     templates = TEMPLATES if templates is None else templates
     spark = docs.sparkSession
@@ -68,7 +68,8 @@ def find_licences(docs: DataFrame, text_column: str = "text",
     low = min(len(t["pairs"]) for t in known) * dice / (2 - dice)
     high = max(len(t["pairs"]) for t in known) * (2 - dice) / dice
     passages = F.array_distinct(F.concat(
-        F.array(text), F.split(text, r"\n\s*\n"), F.split(text, "\n")))
+        F.array(text), F.split(text, r"\n\s*\n"), F.split(text, r"\n[^A-Za-z0-9]*\n"),
+        F.split(text, "\n")))
     # Every pair adds two characters to a passage at least.
     passages = F.filter(passages, lambda p: F.length(p) >= 2 * low)
 

@@ -16,7 +16,9 @@ def pairs(text):
 
 
 def expected(text):
-    passages = {text or "", *re.split(r"\n\s*\n", text or ""), *(text or "").split("\n")}
+    text = text or ""
+    passages = {text, *re.split(r"\n\s*\n", text), *re.split(r"\n[^A-Za-z0-9]*\n", text),
+                *text.split("\n")}
     out = []
     for p in passages:
         own = pairs(p)
@@ -42,3 +44,15 @@ def test_matches(documents):
         assert [(m["licence"], m["passage"]) for m in got[i]] == [(n, p) for n, _, p in want]
         assert [m["dice"] for m in got[i]] == pytest.approx([d for _, d, _ in want])
     assert find_licences(documents([])).collect() == []
+
+
+def test_headers_behind_comment_marks(documents):
+    gpl = next(t for name, t in TEMPLATES if name == "GPL-3.0" and len(t) > 200).split(" ")
+    lines = [" ".join(gpl[i:i + 9]) for i in range(0, len(gpl), 9)]
+    warranty = ["This program is distributed in the hope that it will be useful,",
+                "but WITHOUT ANY WARRANTY; without even the implied warranty of",
+                "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."]
+    texts = ["\n".join(f"{mark} {line}".rstrip() for line in ["A tool", "", *lines, "", *warranty])
+             for mark in ("#", "//", " *", "--")]
+    for row in find_licences(documents(texts)).collect():
+        assert [m["licence"] for m in row["licences"]] == ["GPL-3.0"]
