@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from factorpanel.operators.comovement import nearest_peers
+from factorpanel.operators.comovement import MOST_IN_BLOCK, count_blocks, nearest_peers
 from factorpanel.plans.signals import similar_tickers
 
 DAY = dt.date(2020, 1, 1)
@@ -47,6 +47,12 @@ def test_peers_equal_all_pairs(spark, block):
         assert r["correlation"] == pytest.approx(value, abs=1e-9)
 
 
+def test_histories_are_not_copied_more_often_with_more_tickers():
+    assert [count_blocks(n) for n in (0, 100, 1_000)] == [1, 1, 8]
+    assert count_blocks(10_000) == count_blocks(40_000) == 12
+    assert 1_000_000 / count_blocks(1_000_000) <= MOST_IN_BLOCK
+
+
 def test_job_shows_at_most_five_peers(spark, sf_small):
     rows = similar_tickers(spark, sf_small).collect()
     assert rows and all(1 <= r["peer_rank"] <= 5 and r["common_days"] >= 60 for r in rows)
