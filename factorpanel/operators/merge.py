@@ -4,11 +4,13 @@ A bar table keyed by (ticker, date) is stored partitioned by a period of the dat
 month or a day; month by default). Merging a batch of incoming rows rewrites only the periods the
 batch touches:
 
-1. the incoming rows and the stored rows of the touched periods are reduced to the newest
-   version per key (an aggregate, so repeats and restatements collapse before the shuffle);
+1. the incoming rows are reduced to the newest version per key (an aggregate, so repeats and
+   restatements collapse before the shuffle), dealt by period together with the stored rows of the
+   touched periods, and reduced again; stored rows move between tasks only this once;
 2. the merged periods are written to a staging folder named for the batch (plain files, so the
    partition folders are created only once, in the target);
-3. the staging copy replaces the touched period folders (dynamic partition overwrite).
+3. the staging copy, in which a period's rows lie together, replaces the touched period folders
+   (dynamic partition overwrite).
 
 The period is the unit of rewriting: a late bar costs one period of the table. Pick it so a
 period holds a comfortable amount of data, e.g. days for a very large feed.
@@ -39,6 +41,7 @@ PERIOD_COLUMN = "bar_period"
 # Partition periods and the date patterns that name them, in Spark's and Python's notation.
 PERIOD_PATTERNS = {"year": ("yyyy", "%Y"), "month": ("yyyy-MM", "%Y-%m"),
                    "day": ("yyyy-MM-dd", "%Y-%m-%d")}
+PERIOD_DAYS = {"year": 365, "month": 30, "day": 1}
 
 
 def period_of(date: str | Column, granularity: str = "month") -> Column:
@@ -97,6 +100,7 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame | None, target: str,
                          options: dict[str, str] | None = None) -> None:
     """Replace the partitions present in ``df`` inside ``target`` via a staging copy.
 
+    Rows are written as they are dealt over tasks, so those of a partition should be in few of them.
     The staging folder belongs to one batch. When it is already complete (a replay after a stop)
     it is reused as written and ``df`` may be None; the final step only swaps partition folders.
     """
@@ -111,11 +115,22 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame | None, target: str,
 def replace_partitions(rows: DataFrame, target: str, partition_col: str, fmt: str = "parquet",
                        options: dict[str, str] | None = None) -> None:
     """Replace the partitions of ``target`` that ``rows`` holds, and no others."""
-    writer = (rows.hint("rebalance", partition_col).write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col))
+    writer = (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy(partition_col))
     writer.format(fmt).options(**(options or {})).save(target)
 
 
+def newest_by_period(rows: DataFrame, key: Sequence[str], version: str, periods: int) -> DataFrame:
+    """The newest row per key, with each of the ``periods`` periods in one task or a few.
+
+    Fewer periods than tasks are cut further by the first key column, so that all tasks have work.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = F.pmod(F.hash(key[0]), F.lit(max(1, tasks // periods)))
+    dealt = rows.withColumn("_cut", cut).repartition(PERIOD_COLUMN, "_cut")
+    return current_bars(dealt, (PERIOD_COLUMN, "_cut", *key), version).drop("_cut")
+
+
 def merge_current(spark: SparkSession, target: str, incoming: DataFrame, staging: str,
                   key: Sequence[str] = ("ticker", "date"), version: str = "lastupdated",
                   granularity: str = "month") -> list[str]:
@@ -126,20 +141,21 @@ def merge_current(spark: SparkSession, target: str, incoming: DataFrame, staging
     period partition column; its span table is updated too.
     """
     columns = incoming.columns
-    batch = current_bars(incoming, key, version).withColumn(
-        PERIOD_COLUMN, period_of(key[1], granularity))
+    arrived = incoming.withColumn(PERIOD_COLUMN, period_of(key[1], granularity))
     if is_complete(spark, staging):
         periods = distinct_values(spark.read.parquet(staging), PERIOD_COLUMN)
-        overwrite_partitions(spark, batch, target, staging)
+        overwrite_partitions(spark, None, target, staging)
     else:
-        periods = distinct_values(batch, PERIOD_COLUMN)
+        periods = distinct_values(arrived, PERIOD_COLUMN)
         if not periods:
             return []
-        stored = read_partitioned(spark, target, batch.schema, values=periods)
-        merged = batch if stored is None else current_bars(
-            stored.select(*columns, PERIOD_COLUMN).unionByName(batch), key, version)
+        merged = current_bars(arrived, key, version)
+        stored = read_partitioned(spark, target, arrived.schema, values=periods)
+        if stored is not None:
+            merged = merged.unionByName(stored.select(*columns, PERIOD_COLUMN))
+        merged = newest_by_period(merged, key, version, len(periods))
         overwrite_partitions(spark, merged.select(*columns, PERIOD_COLUMN), target, staging)
-    update_spans(spark, target, batch, f"{staging}-spans", key)
+    update_spans(spark, target, arrived, f"{staging}-spans", key)
     return periods
 
 
@@ -204,8 +220,9 @@ def read_around(spark: SparkSession, target: str, schema: T.StructType, touched:
     starts at ``start_days`` calendar days (by default eight per row needed, enough for a
     sparsely quoted ticker) and grows fourfold only while some touched row lacks neighbours that
     its span says exist. A batch of recent bars therefore reads a few periods, not whole
-    histories. Touched dates beyond the stored ones, however far off, match no row. A table
-    that has rows but no spans raises, because its neighbours cannot be told.
+    histories. A batch near whose dates half of the table lies gets the tickers' whole histories,
+    in which no neighbour can be lacking. Touched dates beyond the stored ones, however far off,
+    match no row. A table that has rows but no spans raises, because its neighbours cannot be told.
     """
     t, d = key
     if not is_complete(spark, spans_path(target)):
@@ -215,16 +232,20 @@ def read_around(spark: SparkSession, target: str, schema: T.StructType, touched:
     ends = spark.read.parquet(spans_path(target)).agg(
         F.min("first_date").alias("first"), F.max("last_date").alias("last")).first()
     dates = distinct_values(touched.where(F.col(d).between(ends["first"], ends["last"])), d)
-    tickers = touched.select(t).distinct()
+    tickers = F.broadcast(touched.select(t).distinct())
     marks = touched.select(t, d).distinct().withColumn("_touched", F.lit(True))
     spans = spark.read.parquet(spans_path(target))
     reach = start_days or 8 * max(before, after, 1)
     while True:
-        rows = read_partitioned(spark, target, schema, values=periods_covering(
-            dates, reach, granularity))
+        periods = periods_covering(dates, reach, granularity)
+        whole = bool(periods) and 2 * len(periods) * PERIOD_DAYS[granularity] >= (
+            ends["last"] - ends["first"]).days
+        rows = read_partitioned(spark, target, schema, values=None if whole else periods)
         if rows is None:
             return spark.createDataFrame([], schema)
         rows = rows.select(*schema.fieldNames()).join(tickers, t, "left_semi")
+        if whole:
+            return rows.where(F.col(d).isNotNull())
         w = Window.partitionBy(t).orderBy(F.unix_date(F.col(d)))
         counted = (rows.join(marks, [t, d], "left")
                    .select(t, d, "_touched",
@@ -239,6 +260,19 @@ def read_around(spark: SparkSession, target: str, schema: T.StructType, touched:
         reach *= 4
 
 
+def mark_touched(history: DataFrame, touched: DataFrame, columns: Sequence[str] = (),
+                 key: Sequence[str] = ("ticker", "date")) -> DataFrame:
+    """Keys and ``columns`` of ``history`` (one row per key), and ``_touched``: if ``touched`` has the key.
+
+    Each ticker's rows are in one task, so series windows over the result don't move them again.
+    """
+    rows = history.select(*key, *columns, F.lit(True).alias("_stored"))
+    marks = touched.select(*key, F.lit(True).alias("_touched"))
+    return (rows.unionByName(marks, allowMissingColumns=True).repartition(key[0]).groupBy(*key)
+            .agg(*[F.max(c).alias(c) for c in (*columns, "_stored", "_touched")])
+            .where(F.col("_stored")).drop("_stored"))
+
+
 def read_current(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """The stored current-version table without its partition column."""
     df = read_partitioned(spark, target, schema)

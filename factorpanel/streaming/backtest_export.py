@@ -71,7 +71,8 @@ def export_batch(spark: SparkSession, batch: DataFrame, state_dir: str, export_d
         known = splits if known is None else known
         rows = attach_splits(stored.where(F.col("date").isin(dates)).select(*BARS.fieldNames()),
                              known.where(F.col("date").isin(dates)).select("date", "ticker", "split"))
-        content = rows.select(*[c for c in rows.columns if c != "date"], "date")
+        content = rows.select(*[c for c in rows.columns if c != "date"], "date").hint(
+            "rebalance", "date")
     overwrite_partitions(spark, content, export_dir, export_staging, partition_col="date",
                          fmt="csv", options=CSV_OPTIONS)
 

@@ -35,6 +35,7 @@ from factorpanel.operators.fundamentals import join_periods, scale_by_market_val
 from factorpanel.operators.merge import (
     distinct_values,
     is_complete,
+    mark_touched,
     merge_current,
     overwrite_partitions,
     period_of,
@@ -55,9 +56,8 @@ REPORT_PERIOD = "filed_year"
 def affected_keys(history: DataFrame, touched: DataFrame, reach: int = CONTEXT_ROWS) -> DataFrame:
     """(ticker, date) keys of current bars within ``reach`` rows of a touched bar."""
     w = DEFAULT_PANEL.series()
-    marked = history.join(touched.withColumn("_touched", F.lit(True)), ["ticker", "date"], "left")
-    flagged = marked.select("ticker", "date",
-                            F.max("_touched").over(w.rowsBetween(-reach, reach)).alias("_hit"))
+    flagged = mark_touched(history, touched).select(
+        "ticker", "date", F.max("_touched").over(w.rowsBetween(-reach, reach)).alias("_hit"))
     return flagged.where(F.col("_hit")).select("ticker", "date")
 
 
@@ -109,7 +109,8 @@ def refresh_run(spark: SparkSession, batch: DataFrame, fundamentals_schema: T.St
     kept = None if table is None else table.select(*fresh.columns).join(
         keys, ["ticker", "date"], "left_anti")
     content = fresh if kept is None else kept.unionByName(fresh)
-    overwrite_partitions(spark, content, f"{state_dir}/table", out_staging, FILED_MONTH)
+    overwrite_partitions(spark, content.hint("rebalance", FILED_MONTH), f"{state_dir}/table",
+                         out_staging, FILED_MONTH)
 
 
 def start_training_refresh(reports: DataFrame, bars: DataFrame, fundamentals_schema: T.StructType,

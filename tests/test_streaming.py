@@ -287,3 +287,21 @@ def test_read_around_reads_near_periods_and_widens_over_gaps(spark):
     b_dates = sorted(r["date"] for r in wide.where(F.col("ticker") == "B").collect())
     assert b_dates[0] <= start + dt.timedelta(days=9)
     assert len([d for d in b_dates if d < start + dt.timedelta(days=600)]) >= 4
+
+
+def test_read_around_gives_whole_histories_to_a_wide_batch(spark):
+    base = scratch()
+    days = [D(2019, 1, 1) + dt.timedelta(days=7 * i) for i in range(104)]
+    rows = [("A", day, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, day) for day in days]
+    merge_current(spark, f"{base}/bars", frame(spark, rows), f"{base}/staging/0")
+    touched = spark.createDataFrame([("A", day) for day in days[:60]], "ticker string, date date")
+    assert read_around(spark, f"{base}/bars", BARS, touched, 4, 4).count() == len(days)
+
+
+def test_merged_rows_move_between_tasks_once(spark):
+    bars = frame(spark, DELIVERIES[0] + DELIVERIES[1]).withColumn(
+        merge.PERIOD_COLUMN, merge.period_of("date"))
+    newest = merge.newest_by_period(bars, ("ticker", "date"), "lastupdated", 1)
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert newest.count() == 6
