@@ -18,12 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from factorpanel.functions import factors as fx
 from factorpanel.functions.panel import DEFAULT_PANEL
-from factorpanel.operators.bars import current_bars
 from factorpanel.operators.merge import (
     PERIOD_COLUMN,
     distinct_values,
     is_complete,
+    mark_touched,
     merge_current,
+    newest_by_period,
     overwrite_partitions,
     period_of,
     read_around,
@@ -57,7 +58,7 @@ def recompute_affected(history: DataFrame, touched: DataFrame,
     batch. A row is affected when it or one of the ``lookback`` rows before it was touched.
     """
     w = DEFAULT_PANEL.series()
-    marked = history.join(touched.withColumn("_touched", F.lit(True)), ["ticker", "date"], "left")
+    marked = mark_touched(history, touched, ["close"])
     out = marked.select(
         "ticker", "date", "close", *[c.alias(n) for n, c in backward_factors(marked).items()],
         F.max("_touched").over(w.rowsBetween(-lookback, 0)).alias("_affected"))
@@ -72,18 +73,23 @@ def update_factors(spark: SparkSession, batch: DataFrame, bars_target: str, fact
     if is_complete(spark, factor_staging):
         overwrite_partitions(spark, None, factors_target, factor_staging)
         return
-    touched = current_bars(batch).select("ticker", "date")
+    touched = batch.select("ticker", "date")
     history = read_around(spark, bars_target, BARS, touched, LOOKBACK_ROWS, LOOKBACK_ROWS,
                           granularity)
     fresh = recompute_affected(history, touched).withColumn(
-        PERIOD_COLUMN, period_of("date", granularity))
-    periods = distinct_values(fresh, PERIOD_COLUMN)
-    if not periods:
-        return
-    stored = read_partitioned(spark, factors_target, fresh.schema, values=periods)
-    content = fresh if stored is None else stored.select(*fresh.columns).join(
-        fresh.select("ticker", "date"), ["ticker", "date"], "left_anti").unionByName(fresh)
-    overwrite_partitions(spark, content, factors_target, factor_staging)
+        PERIOD_COLUMN, period_of("date", granularity)).persist()
+    try:
+        periods = distinct_values(fresh, PERIOD_COLUMN)
+        if not periods:
+            return
+        content = fresh.withColumn("_new", F.lit(True))
+        stored = read_partitioned(spark, factors_target, fresh.schema, values=periods)
+        if stored is not None:
+            content = content.unionByName(stored.withColumn("_new", F.lit(False)))
+        content = newest_by_period(content, ("ticker", "date"), "_new", len(periods))
+        overwrite_partitions(spark, content.drop("_new"), factors_target, factor_staging)
+    finally:
+        fresh.unpersist()
 
 
 def start_backward_factors(stream: DataFrame, bars_target: str, factors_target: str,
