@@ -96,8 +96,7 @@ def distinct_values(df: DataFrame, column: str) -> list:
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame | None, target: str, staging: str,
-                         partition_col: str = PERIOD_COLUMN, fmt: str = "parquet",
-                         options: dict[str, str] | None = None) -> None:
+                         partition_col: str = PERIOD_COLUMN) -> None:
     """Replace the partitions present in ``df`` inside ``target`` via a staging copy.
 
     Rows are written as they are dealt over tasks, so those of a partition should be in few of them.
@@ -109,7 +108,7 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame | None, target: str,
         staged = spark.read.schema(df.schema).parquet(staging)
     else:
         staged = spark.read.parquet(staging)
-    replace_partitions(staged, target, partition_col, fmt, options)
+    replace_partitions(staged, target, partition_col)
 
 
 def replace_partitions(rows: DataFrame, target: str, partition_col: str, fmt: str = "parquet",

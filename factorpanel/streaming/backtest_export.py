@@ -5,7 +5,8 @@ stream so each micro-batch sees both. Per batch: bars merge into the current-bar
 events are stored by period under the batch's number (a replay rewrites them), and only the dates
 that received a bar or a split are recomputed and swapped into the export, one CSV folder per
 date. A date's folder is therefore rewritten whenever a newer version of one of its bars or a
-new split for it arrives.
+new split for it arrives. The folders follow from the stored bars and splits alone, so they are
+written once, without a staging copy: a replayed batch computes them again.
 """
 
 from __future__ import annotations
@@ -15,14 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from factorpanel.operators import merge
 from factorpanel.operators.actions import attach_splits, split_events
 from factorpanel.operators.merge import (
     PERIOD_COLUMN,
     distinct_values,
-    is_complete,
     merge_current,
-    overwrite_partitions,
-    period_name,
     period_of,
     read_partitioned,
 )
@@ -58,23 +57,16 @@ def export_batch(spark: SparkSession, batch: DataFrame, state_dir: str, export_d
     splits = split_events(actions)
     store_arrivals(splits.withColumn(PERIOD_COLUMN, period_of("date", granularity)), batch_id,
                    splits_dir, PERIOD_COLUMN)
-    export_staging = f"{staging}/export"
-    if is_complete(spark, export_staging):
-        content = None
-    else:
-        dates = distinct_values(bars.select("date").unionByName(splits.select("date")), "date")
-        periods = sorted({period_name(d, granularity) for d in dates})
-        stored = read_partitioned(spark, f"{state_dir}/bars", BARS, values=periods)
-        if stored is None:
-            return  # splits that arrive before any bar of their period wait for it
-        known = read_partitioned(spark, splits_dir, SPLIT_SCHEMA, values=periods)
-        known = splits if known is None else known
-        rows = attach_splits(stored.where(F.col("date").isin(dates)).select(*BARS.fieldNames()),
-                             known.where(F.col("date").isin(dates)).select("date", "ticker", "split"))
-        content = rows.select(*[c for c in rows.columns if c != "date"], "date").hint(
-            "rebalance", "date")
-    overwrite_partitions(spark, content, export_dir, export_staging, partition_col="date",
-                         fmt="csv", options=CSV_OPTIONS)
+    dates = bars.select("date").unionByName(splits.select("date")).distinct()
+    periods = distinct_values(dates.select(period_of("date", granularity).alias("period")), "period")
+    stored = read_partitioned(spark, f"{state_dir}/bars", BARS, values=periods)
+    if stored is None:
+        return  # splits that arrive before any bar of their period wait for it
+    known = read_partitioned(spark, splits_dir, SPLIT_SCHEMA, values=periods)
+    known = splits if known is None else known
+    touched = stored.select(*BARS.fieldNames()).join(F.broadcast(dates), "date", "left_semi")
+    rows = attach_splits(touched, known.select("date", "ticker", "split"))
+    merge.replace_partitions(rows.hint("rebalance", "date"), export_dir, "date", "csv", CSV_OPTIONS)
 
 
 def start_backtest_export(bars: DataFrame, actions: DataFrame, state_dir: str,

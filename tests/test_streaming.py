@@ -6,6 +6,7 @@ Each result is compared with a brute-force recomputation over all rows seen so f
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -305,3 +306,21 @@ def test_merged_rows_move_between_tasks_once(spark):
     plan = newest._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert newest.count() == 6
+
+
+def test_small_batch_writes_its_date_folders_from_all_cores(spark):
+    base = scratch()
+    days = [D(2021, 1, 1) + dt.timedelta(days=i) for i in range(400)]
+    rows = [(t, day, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, day) for t in "ABCDEFGH" for day in days]
+    _land(spark, f"{base}/bars", [rows], BARS)
+    _land(spark, f"{base}/actions", [SPLITS], CORP_ACTIONS)
+    backtest_export.start_backtest_export(
+        bar_ingest.bar_stream(spark, f"{base}/bars"),
+        backtest_export.action_stream(spark, f"{base}/actions"), f"{base}/state",
+        f"{base}/export").awaitTermination()
+    files = glob.glob(f"{base}/export/date=*/*.csv")
+    assert len(files) == len(days)
+    # A file is named for the task that wrote it.
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
+    # The folders are written once, not copied from a staging folder.
+    assert not glob.glob(f"{base}/state/checkpoint/staging/*/export")
