@@ -29,7 +29,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from factorpanel.functions.panel import DEFAULT_PANEL
 from factorpanel.functions.text import parse_iso_date
-from factorpanel.operators.bars import current_bars
 from factorpanel.operators.filings import join_filing_prices
 from factorpanel.operators.fundamentals import join_periods, scale_by_market_value
 from factorpanel.operators.merge import (
@@ -51,6 +50,8 @@ FILED_MONTH = "filed_month"
 # Stored reports are partitioned by the year of their filing date, so a run reads only the
 # years its affected filing dates fall in.
 REPORT_PERIOD = "filed_year"
+# Column of a batch that holds a statement row whole; null in the rows of bars.
+REPORT = "_report"
 
 
 def affected_keys(history: DataFrame, touched: DataFrame, reach: int = CONTEXT_ROWS) -> DataFrame:
@@ -67,8 +68,8 @@ def refresh_run(spark: SparkSession, batch: DataFrame, fundamentals_schema: T.St
                 granularity: str = "month") -> None:
     """Apply one run's arrivals to the stored state and the training table."""
     bars_target = f"{state_dir}/bars"
-    bars = batch.where(F.col("_kind") == "bar").select(*BARS.fieldNames())
-    reports = batch.where(F.col("_kind") == "report").select(*fundamentals_schema.fieldNames())
+    bars = batch.where(F.col(REPORT).isNull()).select(*BARS.fieldNames())
+    reports = batch.where(F.col(REPORT).isNotNull()).select(f"{REPORT}.*")
 
     merge_current(spark, bars_target, bars, f"{staging}/bars", granularity=granularity)
     # A report without a usable filing date can never match a bar, so it is not kept.
@@ -82,35 +83,55 @@ def refresh_run(spark: SparkSession, batch: DataFrame, fundamentals_schema: T.St
         overwrite_partitions(spark, None, f"{state_dir}/table", out_staging, FILED_MONTH)
         return
 
-    touched = current_bars(bars).select("ticker", "date")
+    touched = bars.select("ticker", "date").distinct()
     around = read_around(spark, bars_target, BARS, touched, 2 * CONTEXT_ROWS, 2 * CONTEXT_ROWS,
                          granularity)
     new_keys = filed.select("ticker", F.col("_filed_on").alias("date"))
-    keys = affected_keys(around, touched).unionByName(new_keys).distinct()
-
-    years = distinct_values(keys.select(period_of("date", "year").alias("y")), "y")
-    stored = read_partitioned(spark, reports_dir, fundamentals_schema, REPORT_PERIOD, years)
-    if stored is None:
-        return  # no report was filed near these bars yet
-    redo = (stored.select(*fundamentals_schema.fieldNames())
-            .withColumn("_filed_on", parse_iso_date("filing_date"))
-            .join(keys.withColumnRenamed("date", "_filed_on"), ["ticker", "_filed_on"],
-                  "left_semi")
-            .drop("_filed_on"))
-    scaled = scale_by_market_value(join_periods(redo, shares, market_values), catalog)
-    context = read_around(spark, bars_target, BARS, keys, CONTEXT_ROWS, CONTEXT_ROWS, granularity)
-    fresh = join_filing_prices(scaled, context).withColumn(
-        FILED_MONTH, F.date_format("date", "yyyy-MM"))
+    near = affected_keys(around, touched).unionByName(new_keys).distinct().persist()
+    try:
+        years = distinct_values(near.select(period_of("date", "year").alias("y")), "y")
+        stored = read_partitioned(spark, reports_dir, fundamentals_schema, REPORT_PERIOD, years)
+        if stored is None:
+            return  # no report was filed near these bars yet
+        stored = stored.select(*fundamentals_schema.fieldNames(),
+                               parse_iso_date("filing_date").alias("_filed_on"))
+        keys = filing_keys(stored, near).persist()
+        try:
+            redo = stored.join(keys.withColumnRenamed("date", "_filed_on"),
+                               ["ticker", "_filed_on"], "left_semi").drop("_filed_on")
+            scaled = scale_by_market_value(join_periods(redo, shares, market_values), catalog)
+            context = read_around(spark, bars_target, BARS, keys, CONTEXT_ROWS, CONTEXT_ROWS,
+                                  granularity)
+            replace_reports(spark, join_filing_prices(scaled, context), keys,
+                            f"{state_dir}/table", out_staging)
+        finally:
+            keys.unpersist()
+    finally:
+        near.unpersist()
+
+
+def filing_keys(reports: DataFrame, near: DataFrame) -> DataFrame:
+    """The keys of ``near`` on which a report was filed; at no other can the table have a row.
+
+    Most bars have no report, so what is read and rewritten for these keys is a small part.
+    """
+    filed = reports.select("ticker", F.col("_filed_on").alias("date")).distinct()
+    return filed.join(near, ["ticker", "date"], "left_semi")
+
 
+def replace_reports(spark: SparkSession, fresh: DataFrame, keys: DataFrame, target: str,
+                    staging: str) -> None:
+    """Put ``fresh`` in the place of the table's rows that have one of ``keys``."""
+    fresh = fresh.withColumn(FILED_MONTH, F.date_format("date", "yyyy-MM"))
     months = distinct_values(keys.select(F.date_format("date", "yyyy-MM").alias("m")), "m")
     if not months:
         return
-    table = read_partitioned(spark, f"{state_dir}/table", fresh.schema, FILED_MONTH, months)
+    table = read_partitioned(spark, target, fresh.schema, FILED_MONTH, months)
     kept = None if table is None else table.select(*fresh.columns).join(
         keys, ["ticker", "date"], "left_anti")
     content = fresh if kept is None else kept.unionByName(fresh)
-    overwrite_partitions(spark, content.hint("rebalance", FILED_MONTH), f"{state_dir}/table",
-                         out_staging, FILED_MONTH)
+    overwrite_partitions(spark, content.hint("rebalance", FILED_MONTH), target, staging,
+                         FILED_MONTH)
 
 
 def start_training_refresh(reports: DataFrame, bars: DataFrame, fundamentals_schema: T.StructType,
@@ -123,8 +144,9 @@ def start_training_refresh(reports: DataFrame, bars: DataFrame, fundamentals_sch
     ``checkpoint`` is ``<state_dir>/checkpoint`` unless named; a new one reads both streams from
     the start again, over the state that is there.
     """
-    tagged = (reports.withColumn("_kind", F.lit("report"))
-              .unionByName(bars.withColumn("_kind", F.lit("bar")), allowMissingColumns=True))
+    # A report's many columns are packed into one, so that bars don't carry them all as nulls.
+    arrivals = (reports.select(F.struct(*fundamentals_schema.fieldNames()).alias(REPORT))
+                .unionByName(bars.select(*BARS.fieldNames()), allowMissingColumns=True))
 
     checkpoint = checkpoint or f"{state_dir}/checkpoint"
 
@@ -132,7 +154,7 @@ def start_training_refresh(reports: DataFrame, bars: DataFrame, fundamentals_sch
         refresh_run(batch.sparkSession, batch, fundamentals_schema, shares, market_values,
                     catalog, state_dir, batch_id, staging, f"{checkpoint}/reports", granularity)
 
-    return start_batches(tagged, checkpoint, apply)
+    return start_batches(arrivals, checkpoint, apply)
 
 
 def read_training_table(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:

@@ -266,6 +266,27 @@ def test_training_refresh_fills_later_closes_across_a_stop(spark, sf_small, monk
     assert lines(stored()) == lines(expected) != early
 
 
+def test_bars_without_reports_leave_the_training_table_as_it_is(spark, sf_small):
+    base = scratch()
+    reports = fundamentals(spark, sf_small)
+    sides = [raw(spark, sf_small, n) for n in ("shares", "market_values", "field_catalog")]
+    reports.coalesce(1).write.parquet(f"{base}/reports")
+    raw(spark, sf_small, "daily_bars").coalesce(1).write.parquet(f"{base}/bars")
+
+    def files():
+        stream = spark.readStream.schema(reports.schema).parquet(f"{base}/reports")
+        training_refresh.start_training_refresh(
+            stream, bar_ingest.bar_stream(spark, f"{base}/bars"), reports.schema, *sides,
+            f"{base}/state").awaitTermination()
+        table = spark.read.parquet(f"{base}/state/table")
+        return table.agg(F.min("date")).first()[0], sorted(table.inputFiles())
+
+    filed_on, before = files()
+    frame(spark, [("no filer", filed_on, *[1.0] * 7, filed_on)]).coalesce(1).write.mode(
+        "append").parquet(f"{base}/bars")
+    assert files() == (filed_on, before)
+
+
 def test_read_around_reads_near_periods_and_widens_over_gaps(spark):
     base = scratch()
     start = D(2019, 1, 1)
