@@ -1,32 +1,30 @@
 """Upserts into partitioned Parquet tables without a table format.
 
 A bar table keyed by (ticker, date) is stored partitioned by a period of the date (a year, a
-month or a day; month by default). Merging a batch of incoming rows rewrites only the periods the
-batch touches:
+month or a day; month by default), with one row per key. A batch of incoming rows is reduced to the
+newest version per key (an aggregate, so repeats and restatements collapse before the shuffle) and
+appended to the late rows of the table (``_late``, a few plain files). :func:`read_current` and
+:func:`read_around` let only the newest version of a key through.
 
-1. the incoming rows are reduced to the newest version per key (an aggregate, so repeats and
-   restatements collapse before the shuffle), dealt by period together with the stored rows of the
-   touched periods, and reduced again; stored rows move between tasks only this once;
-2. the merged periods are written to a staging folder named for the batch (plain files, so the
-   partition folders are created only once, in the target);
-3. the staging copy, in which a period's rows lie together, replaces the touched period folders
-   (dynamic partition overwrite).
-
-The period is the unit of rewriting: a late bar costs one period of the table. Pick it so a
-period holds a comfortable amount of data, e.g. days for a very large feed.
+The late rows are merged into the periods that they touch when they outgrow the merged rows or lie in
+many files; in a small table that is with every batch. The merged periods are written to a staging
+folder named for the batch (plain files, so the partition folders are created only once, in the
+target), which then replaces their folders (dynamic partition overwrite). So stored rows are written
+anew only when the table has grown to a multiple, however many of its periods each batch touches.
 
 Beside the partitions, a small span table (``_spans``: ticker, first and last stored date; one
 row per ticker) lets :func:`read_around` fetch the rows near a batch's bars without scanning
 whole histories.
 
-If a run stops between steps 2 and 3, the replayed batch finds its complete staging copy (its
-``_SUCCESS`` marker) and only repeats step 3, so no stored row is lost. Merging the same batch
-twice changes nothing, because the newest version of a key wins either way.
+If a run stops before the staging copy has replaced its periods, the replayed batch finds that copy
+complete (its ``_SUCCESS`` marker) and repeats the replacement, so no stored row is lost. Merging the
+same batch twice changes no row that is read, because the newest version of a key wins either way.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -35,8 +33,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from factorpanel.operators.bars import current_bars
+from factorpanel.session import folder_size
 
 PERIOD_COLUMN = "bar_period"
+VERSION_COLUMN = "lastupdated"
+# Number of the append that stored a late row; 0 for merged rows. Tables without a version of their
+# own are merged by it, so that what comes later wins.
+REVISION_COLUMN = "_revision"
+
+# Late rows are merged when they take this many times the bytes of the merged ones, or lie in more
+# files than this. Up to so many bytes, a table is merged with every batch.
+MOST_LATE = 2
+MOST_LATE_FILES = 1000
+SMALL_TABLE = 2_000_000
 
 # Partition periods and the date patterns that name them, in Spark's and Python's notation.
 PERIOD_PATTERNS = {"year": ("yyyy", "%Y"), "month": ("yyyy-MM", "%Y-%m"),
@@ -130,31 +139,74 @@ def newest_by_period(rows: DataFrame, key: Sequence[str], version: str, periods:
     return current_bars(dealt, (PERIOD_COLUMN, "_cut", *key), version).drop("_cut")
 
 
-def merge_current(spark: SparkSession, target: str, incoming: DataFrame, staging: str,
-                  key: Sequence[str] = ("ticker", "date"), version: str = "lastupdated",
-                  granularity: str = "month") -> list[str]:
-    """Upsert rows into a period-partitioned current-version table; returns touched periods.
+LATE_FOLDER = "_late"
+
+
+def late_path(target: str) -> str:
+    """Folder of a table's late rows; the leading underscore hides it from the table's readers."""
+    return f"{target}/{LATE_FOLDER}"
+
+
+def is_outgrown(spark: SparkSession, target: str) -> bool:
+    """Whether the late rows of a table should be merged with the next batch."""
+    whole, late = folder_size(spark, target), folder_size(spark, late_path(target))
+    return (whole.bytes <= SMALL_TABLE or late.bytes >= MOST_LATE * (whole.bytes - late.bytes)
+            or late.files > MOST_LATE_FILES)
+
+
+def upsert(spark: SparkSession, target: str, incoming: DataFrame, staging: str,
+           key: Sequence[str] = ("ticker", "date"), version: str = VERSION_COLUMN,
+           granularity: str = "month") -> list[str]:
+    """Upsert rows into a period-partitioned table; returns touched periods.
 
     An incoming row inserts a new key, replaces the stored row when its version is greater or
-    equal, and is ignored otherwise. The stored table has ``incoming``'s columns plus the
-    period partition column; its span table is updated too.
+    equal, and is ignored otherwise. With ``REVISION_COLUMN`` as version, which ``incoming`` lacks,
+    it always replaces the stored row.
     """
-    columns = incoming.columns
     arrived = incoming.withColumn(PERIOD_COLUMN, period_of(key[1], granularity))
+    periods = distinct_values(arrived, PERIOD_COLUMN)
     if is_complete(spark, staging):
-        periods = distinct_values(spark.read.parquet(staging), PERIOD_COLUMN)
         overwrite_partitions(spark, None, target, staging)
-    else:
-        periods = distinct_values(arrived, PERIOD_COLUMN)
-        if not periods:
-            return []
-        merged = current_bars(arrived, key, version)
-        stored = read_partitioned(spark, target, arrived.schema, values=periods)
-        if stored is not None:
-            merged = merged.unionByName(stored.select(*columns, PERIOD_COLUMN))
-        merged = newest_by_period(merged, key, version, len(periods))
-        overwrite_partitions(spark, merged.select(*columns, PERIOD_COLUMN), target, staging)
-    update_spans(spark, target, arrived, f"{staging}-spans", key)
+        clear_late(spark, target)
+        return periods
+    if not periods:
+        return []
+    late = read_late(spark, target, arrived.schema)
+    if version == REVISION_COLUMN:
+        last = 0 if late is None else late.agg(F.max(REVISION_COLUMN)).first()[0] or 0
+        arrived = arrived.withColumn(REVISION_COLUMN, F.lit(last + 1))
+    fresh = current_bars(arrived, (PERIOD_COLUMN, *key), version)
+    if not is_outgrown(spark, target):
+        fresh.sortWithinPartitions(PERIOD_COLUMN).write.mode("append").parquet(late_path(target))
+        return periods
+    if late is not None:
+        fresh = fresh.unionByName(late.select(*fresh.columns))
+    outdated = periods if late is None else distinct_values(fresh, PERIOD_COLUMN)
+    stored = read_partitioned(spark, target, fresh.schema, values=outdated)
+    if stored is not None:
+        fresh = fresh.unionByName(stored)
+    merged = newest_by_period(fresh, key, version, len(outdated))
+    if version == REVISION_COLUMN:
+        merged = merged.withColumn(REVISION_COLUMN, F.lit(0))
+    overwrite_partitions(spark, merged, target, staging)
+    clear_late(spark, target)
+    return periods
+
+
+def clear_late(spark: SparkSession, target: str) -> None:
+    """Leave no late rows in a table, once its periods hold them."""
+    if is_complete(spark, late_path(target)):
+        none = spark.createDataFrame([], T.StructType([T.StructField(PERIOD_COLUMN, T.StringType())]))
+        none.write.mode("overwrite").parquet(late_path(target))
+
+
+def merge_current(spark: SparkSession, target: str, incoming: DataFrame, staging: str,
+                  key: Sequence[str] = ("ticker", "date"), version: str = VERSION_COLUMN,
+                  granularity: str = "month") -> list[str]:
+    """Upsert rows into a current-version table and its span table; returns touched periods."""
+    periods = upsert(spark, target, incoming, staging, key, version, granularity)
+    if periods:
+        update_spans(spark, target, incoming, f"{staging}-spans", key)
     return periods
 
 
@@ -225,7 +277,7 @@ def read_around(spark: SparkSession, target: str, schema: T.StructType, touched:
     """
     t, d = key
     if not is_complete(spark, spans_path(target)):
-        if read_partitioned(spark, target, schema) is None:
+        if read_versions(spark, target, schema) is None:
             return spark.createDataFrame([], schema)
         raise RuntimeError(f"{target} has no complete span table; rebuild it with update_spans")
     ends = spark.read.parquet(spans_path(target)).agg(
@@ -239,10 +291,10 @@ def read_around(spark: SparkSession, target: str, schema: T.StructType, touched:
         periods = periods_covering(dates, reach, granularity)
         whole = bool(periods) and 2 * len(periods) * PERIOD_DAYS[granularity] >= (
             ends["last"] - ends["first"]).days
-        rows = read_partitioned(spark, target, schema, values=None if whole else periods)
+        rows = read_versions(spark, target, schema, None if whole else periods)
         if rows is None:
             return spark.createDataFrame([], schema)
-        rows = rows.select(*schema.fieldNames()).join(tickers, t, "left_semi")
+        rows = newest_stored(rows.join(tickers, t, "left_semi"), schema, key)
         if whole:
             return rows.where(F.col(d).isNotNull())
         w = Window.partitionBy(t).orderBy(F.unix_date(F.col(d)))
@@ -272,9 +324,41 @@ def mark_touched(history: DataFrame, touched: DataFrame, columns: Sequence[str]
             .where(F.col("_stored")).drop("_stored"))
 
 
-def read_current(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The stored current-version table without its partition column."""
-    df = read_partitioned(spark, target, schema)
-    if df is None:
+def read_late(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame | None:
+    """Rows that were appended since the table was merged, with period and revision."""
+    if not is_complete(spark, late_path(target)):
+        return None
+    full = [f for f in schema.fields if f.name != PERIOD_COLUMN]
+    return spark.read.schema(T.StructType([
+        *full, T.StructField(REVISION_COLUMN, T.IntegerType()),
+        T.StructField(PERIOD_COLUMN, T.StringType())])).parquet(late_path(target))
+
+
+def read_versions(spark: SparkSession, target: str, schema: T.StructType,
+                  periods: Sequence[str] | None = None) -> DataFrame | None:
+    """Stored rows with their revision, superseded ones too; None if there are none."""
+    columns = [*schema.fieldNames(), F.coalesce(REVISION_COLUMN, F.lit(0)).alias(REVISION_COLUMN)]
+    merged = read_partitioned(spark, target, T.StructType(
+        [*schema.fields, T.StructField(REVISION_COLUMN, T.IntegerType())]), values=periods)
+    late = read_late(spark, target, schema)
+    if late is not None and periods is not None:
+        late = late.where(F.col(PERIOD_COLUMN).isin(list(periods)))
+    found = [rows.select(*columns) for rows in (merged, late) if rows is not None]
+    return functools.reduce(DataFrame.unionByName, found) if found else None
+
+
+def newest_stored(rows: DataFrame, schema: T.StructType,
+                  key: Sequence[str] = ("ticker", "date")) -> DataFrame:
+    """The newest of the stored rows per key: by version, or by revision if ``schema`` has none."""
+    names = schema.fieldNames()
+    version = VERSION_COLUMN if VERSION_COLUMN in names else REVISION_COLUMN
+    return current_bars(rows.select(*dict.fromkeys([*names, version])), key, version).select(*names)
+
+
+def read_current(spark: SparkSession, target: str, schema: T.StructType,
+                 periods: Sequence[str] | None = None) -> DataFrame:
+    """The newest row per key of the stored table, optionally only of some periods."""
+    rows = read_versions(spark, target, schema, periods)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
+    return newest_stored(rows, schema)

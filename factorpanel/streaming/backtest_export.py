@@ -23,6 +23,7 @@ from factorpanel.operators.merge import (
     distinct_values,
     merge_current,
     period_of,
+    read_current,
     read_partitioned,
 )
 from factorpanel.sources.readers import CSV_OPTIONS
@@ -59,12 +60,11 @@ def export_batch(spark: SparkSession, batch: DataFrame, state_dir: str, export_d
                    splits_dir, PERIOD_COLUMN)
     dates = bars.select("date").unionByName(splits.select("date")).distinct()
     periods = distinct_values(dates.select(period_of("date", granularity).alias("period")), "period")
-    stored = read_partitioned(spark, f"{state_dir}/bars", BARS, values=periods)
-    if stored is None:
-        return  # splits that arrive before any bar of their period wait for it
+    stored = read_current(spark, f"{state_dir}/bars", BARS, periods)
     known = read_partitioned(spark, splits_dir, SPLIT_SCHEMA, values=periods)
     known = splits if known is None else known
-    touched = stored.select(*BARS.fieldNames()).join(F.broadcast(dates), "date", "left_semi")
+    # Splits that arrive before any bar of their period wait for it.
+    touched = stored.join(F.broadcast(dates), "date", "left_semi")
     rows = attach_splits(touched, known.select("date", "ticker", "split"))
     merge.replace_partitions(rows.hint("rebalance", "date"), export_dir, "date", "csv", CSV_OPTIONS)
 

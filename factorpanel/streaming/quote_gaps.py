@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from factorpanel.operators.merge import is_complete
+from factorpanel.session import hadoop_path
 from factorpanel.streaming.bar_ingest import bar_stream
-from factorpanel.streaming.batches import BatchFolders, hadoop_path, start_batches
+from factorpanel.streaming.batches import BatchFolders, start_batches
 
 STRETCHES = "ticker string, first date, last date"
 LONGEST_PAUSE = 10  # days from one bar to the next that don't count as silence

@@ -345,3 +345,25 @@ def test_small_batch_writes_its_date_folders_from_all_cores(spark):
     assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
     # The folders are written once, not copied from a staging folder.
     assert not glob.glob(f"{base}/state/checkpoint/staging/*/export")
+
+
+def test_late_bars_leave_stored_periods_until_they_outgrow_them(spark, monkeypatch):
+    monkeypatch.setattr(merge, "SMALL_TABLE", 0)
+    base = scratch()
+    seen = []
+
+    def merged_files(number):
+        seen.extend(DELIVERIES[number])
+        merge_current(spark, f"{base}/bars", frame(spark, DELIVERIES[number]),
+                      f"{base}/staging/{number}")
+        got = read_current(spark, f"{base}/bars", BARS)
+        assert rows_of(got, BARS.fieldNames()) == rows_of(current_bars(frame(spark, seen)),
+                                                          BARS.fieldNames())
+        return glob.glob(f"{base}/bars/{merge.PERIOD_COLUMN}=*/*.parquet")
+
+    first = merged_files(0)
+    assert merged_files(1) == first
+    monkeypatch.setattr(merge, "MOST_LATE", 0)
+    assert not set(merged_files(2)) & set(first)
+    assert spark.read.parquet(f"{base}/bars").count() == current_bars(frame(spark, seen)).count()
+    assert spark.read.parquet(merge.late_path(f"{base}/bars")).isEmpty()
