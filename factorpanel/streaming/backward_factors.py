@@ -4,9 +4,9 @@ Each micro-batch first merges its bars into the current-bar table, then recomput
 rows that can have changed. A backward factor of row r reads rows r-4 .. r of the ticker's
 history, so a changed or inserted bar affects itself and the next four current rows of its
 ticker; only those rows are recomputed, from the stored rows within four rows of the touched
-bars (read period by period, see ``operators.merge.read_around``), and only the periods (months
-by default) holding them are rewritten in the factor table. Late and restated bars therefore
-update every dependent row, whatever the arrival order.
+bars (read period by period, see ``operators.merge.read_around``), and merged into the factor
+table, where what was computed last wins. Late and restated bars therefore update every dependent
+row, whatever the arrival order.
 """
 
 from __future__ import annotations
@@ -19,17 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 from factorpanel.functions import factors as fx
 from factorpanel.functions.panel import DEFAULT_PANEL
 from factorpanel.operators.merge import (
-    PERIOD_COLUMN,
-    distinct_values,
-    is_complete,
+    REVISION_COLUMN,
     mark_touched,
     merge_current,
-    newest_by_period,
-    overwrite_partitions,
-    period_of,
     read_around,
     read_current,
-    read_partitioned,
+    upsert,
 )
 from factorpanel.sources.schemas import BARS
 from factorpanel.streaming.bar_ingest import bar_stream
@@ -67,27 +62,15 @@ def recompute_affected(history: DataFrame, touched: DataFrame,
 
 def update_factors(spark: SparkSession, batch: DataFrame, bars_target: str, factors_target: str,
                    staging: str, granularity: str = "month") -> None:
-    """Merge one batch of bars, then rewrite the factor rows it can have changed."""
+    """Merge one batch of bars, then replace the factor rows it can have changed."""
     merge_current(spark, bars_target, batch, f"{staging}/bars", granularity=granularity)
-    factor_staging = f"{staging}/factors"
-    if is_complete(spark, factor_staging):
-        overwrite_partitions(spark, None, factors_target, factor_staging)
-        return
     touched = batch.select("ticker", "date")
     history = read_around(spark, bars_target, BARS, touched, LOOKBACK_ROWS, LOOKBACK_ROWS,
                           granularity)
-    fresh = recompute_affected(history, touched).withColumn(
-        PERIOD_COLUMN, period_of("date", granularity)).persist()
+    fresh = recompute_affected(history, touched).persist()
     try:
-        periods = distinct_values(fresh, PERIOD_COLUMN)
-        if not periods:
-            return
-        content = fresh.withColumn("_new", F.lit(True))
-        stored = read_partitioned(spark, factors_target, fresh.schema, values=periods)
-        if stored is not None:
-            content = content.unionByName(stored.withColumn("_new", F.lit(False)))
-        content = newest_by_period(content, ("ticker", "date"), "_new", len(periods))
-        overwrite_partitions(spark, content.drop("_new"), factors_target, factor_staging)
+        upsert(spark, factors_target, fresh, f"{staging}/factors", version=REVISION_COLUMN,
+               granularity=granularity)
     finally:
         fresh.unpersist()
 

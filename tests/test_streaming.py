@@ -367,3 +367,16 @@ def test_late_bars_leave_stored_periods_until_they_outgrow_them(spark, monkeypat
     assert not set(merged_files(2)) & set(first)
     assert spark.read.parquet(f"{base}/bars").count() == current_bars(frame(spark, seen)).count()
     assert spark.read.parquet(merge.late_path(f"{base}/bars")).isEmpty()
+
+
+@pytest.mark.parametrize("job, most_late", [("factors", 100), ("factors", 0.5), ("export", 100)])
+def test_streams_over_late_rows(spark, monkeypatch, job, most_late):
+    monkeypatch.setattr(merge, "SMALL_TABLE", 0)
+    monkeypatch.setattr(merge, "MOST_LATE", most_late)
+    base = scratch()
+    _land(spark, f"{base}/source", DELIVERIES, BARS)
+    _land(spark, f"{base}/actions", [SPLITS], CORP_ACTIONS)
+    query, result = _start(spark, job, base, f"{base}/checkpoint")
+    query.awaitTermination()
+    expected = _expected(spark, job, DELIVERIES)
+    assert rows_of(result(), expected.columns) == rows_of(expected, expected.columns)
